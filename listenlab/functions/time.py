@@ -76,4 +76,4 @@ def iso_weekday(day: Column | str) -> Column:
 
 def signup_date(text: Column | str) -> Column:
     """Date from sign-up text like ``Mar 1, 2009``; NULL if missing or unreadable."""
-    return F.try_to_date(_col(text), F.lit("MMM d, yyyy"))
+    return F.try_to_date(_col(text), "MMM d, yyyy")
