@@ -47,21 +47,23 @@ def conflicting_profiles(profiles: DataFrame) -> DataFrame:
 
 # Runners --------------------------------------------------------------------------------
 
-def age_histogram_job(spark: SparkSession, profiles_tsv: str, out_path: str | None = None) -> DataFrame:
+def age_histogram_job(spark: SparkSession, profiles_tsv: str, out_path: str | None = None,
+                      null_value: str = "") -> DataFrame:
     """Read the tab-separated profile export, count rows per age range, and write one
     ``label,count`` line per range ordered by label. Returns the counts table."""
     base = out_path or fresh_path(spark, "age_histogram")
-    counts = sinks.write_and_reload(age_histogram(text.read_profiles_tsv(spark, profiles_tsv)), f"{base}/table")
+    counts = sinks.write_and_reload(age_histogram(text.read_profiles_tsv(spark, profiles_tsv, null_value)), f"{base}/table")
     sinks.write_text(counts, plain_pair_line("age_bucket", "users"), f"{base}/lines",
                      order_by=[F.col("age_bucket")])
     return counts
 
 
-def load_profiles_job(spark: SparkSession, profiles_tsv: str, out_path: str | None = None) -> DataFrame:
+def load_profiles_job(spark: SparkSession, profiles_tsv: str, out_path: str | None = None,
+                      null_value: str = "") -> DataFrame:
     """Read the tab-separated profile export by position and write the typed profiles
     table (one row per id). Returns the written table."""
     path = out_path or fresh_path(spark, "profiles")
-    return sinks.write_and_reload(load_profiles(text.read_profiles_tsv(spark, profiles_tsv)), path)
+    return sinks.write_and_reload(load_profiles(text.read_profiles_tsv(spark, profiles_tsv, null_value)), path)
 
 
 def conflicting_profiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,9 +25,13 @@ _TSV = {
 }
 
 
-def read_profiles_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Profile export: tab-separated with a header line, columns taken by position."""
-    return spark.read.csv(path, schema=schemas.PROFILES, header=True, enforceSchema=True, **_TSV)
+def read_profiles_tsv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """Profile export: tab-separated with a header line, columns taken by position.
+
+    ``null_value`` is the field text that means NULL: empty by default; an export that
+    marks NULL explicitly (such as ``\\N``) keeps empty strings apart from NULL."""
+    return spark.read.csv(path, schema=schemas.PROFILES, header=True, enforceSchema=True,
+                          nullValue=null_value, **_TSV)
 
 
 def read_plays_tsv(spark: SparkSession, path: str) -> DataFrame:
