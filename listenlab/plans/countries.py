@@ -266,3 +266,25 @@ SELECT country, n AS users,
             WHEN iso_a3 IS NULL THEN 'no alpha-3' ELSE 'not on map' END AS reason
 FROM r WHERE on_map IS NULL
 """
+
+# Alpha-2 code of a stored geocoder answer in DuckDB, as functions.geocode reads it.
+_ANSWER_TYPE = ('[{"types": ["VARCHAR"], "address_components": '
+                '[{"short_name": "VARCHAR", "types": ["VARCHAR"]}]}]')
+GEOCODER_CODE_SQL = f"""(CASE WHEN json_valid(response) AND json_type(response) = 'ARRAY' THEN
+  list_filter(list_filter(from_json(response, '{_ANSWER_TYPE}'), lambda r: list_contains(r.types, 'country'))[1]
+              .address_components, lambda c: list_contains(c.types, 'country'))[1].short_name END)"""
+
+GEOCODE_COUNTRY_CODES_SQL = f"SELECT country_name, {GEOCODER_CODE_SQL} AS iso_a2 FROM geocode_responses"
+
+_GEO_MAP_SQL = """
+WITH g AS (SELECT country_name, {code} AS iso_a2 FROM geocode_responses),
+     a3 AS (SELECT iso_a2, arg_min(iso_a3, pos) AS iso_a3 FROM country_codes GROUP BY iso_a2),
+     counts AS ({counts}),
+     per AS (SELECT a3.iso_a3, sum(counts.n) AS n
+             FROM counts JOIN g ON g.country_name = counts.country JOIN a3 ON a3.iso_a2 = g.iso_a2
+             GROUP BY a3.iso_a3)
+SELECT w.iso_a3, CAST(coalesce(per.n, 0) AS BIGINT) AS {value} FROM world w LEFT JOIN per ON per.iso_a3 = w.iso_a3
+"""
+
+USERS_MAP_TABLE_GEOCODED_SQL = _GEO_MAP_SQL.format(code=GEOCODER_CODE_SQL, counts=_USER_COUNTS, value="users")
+PLAYS_MAP_TABLE_GEOCODED_SQL = _GEO_MAP_SQL.format(code=GEOCODER_CODE_SQL, counts=_PLAY_COUNTS, value="plays")

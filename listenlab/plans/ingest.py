@@ -168,3 +168,33 @@ SELECT source, line_no, nullif(f[1], '') AS user_id, nullif(f[2], '') AS ts, nul
        nullif(f[4], '') AS artist_name, nullif(f[5], '') AS track_id, nullif(f[6], '') AS track_name
 FROM s WHERE len(f) = 6
 """
+
+# UTC play time of ts in DuckDB, as functions.time.play_time reads it.
+PLAY_TIME_SQL = """CASE
+  WHEN substr(ts, 1, 4) = '0000' THEN NULL
+  WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+    OR regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(substr(ts, 1, 10) || ' ' || substr(ts, 12, 8), '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+    AND CAST(substr(ts, 21, 2) AS INTEGER) <= 23 AND CAST(substr(ts, 24, 2) AS INTEGER) <= 59
+    THEN try_strptime(substr(ts, 1, 10) || ' ' || substr(ts, 12, 8), '%Y-%m-%d %H:%M:%S')
+         - to_minutes((CASE WHEN substr(ts, 20, 1) = '-' THEN -1 ELSE 1 END)
+                      * (CAST(substr(ts, 21, 2) AS INTEGER) * 60 + CAST(substr(ts, 24, 2) AS INTEGER)))
+END"""
+
+LOAD_LISTENS_SQL = f"""
+SELECT user_id, played_at, artist_id, artist_name, track_id, track_name
+FROM (SELECT *, {PLAY_TIME_SQL} AS played_at FROM listens)
+WHERE user_id IS NOT NULL AND played_at IS NOT NULL
+"""
+
+MERGE_LISTEN_DROPS_SQL = f"""
+WITH p AS ({PARSE_LISTEN_LINES_SQL}),
+     n AS (SELECT * FROM p WHERE NOT EXISTS (
+             SELECT 1 FROM listens l WHERE l.user_id IS NOT DISTINCT FROM p.user_id AND l.ts IS NOT DISTINCT FROM p.ts
+               AND l.artist_id IS NOT DISTINCT FROM p.artist_id AND l.artist_name IS NOT DISTINCT FROM p.artist_name
+               AND l.track_id IS NOT DISTINCT FROM p.track_id AND l.track_name IS NOT DISTINCT FROM p.track_name)),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id, ts, artist_id, artist_name, track_id, track_name
+                                        ORDER BY source, line_no) AS rn FROM n)
+SELECT source, line_no, user_id, ts, artist_id, artist_name, track_id, track_name FROM r WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.time import iso_weekday, month_start, play_day, play_time, week_end, week_start
+from listenlab.plans.ingest import PLAY_TIME_SQL
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             one_leader_per_group, top_n_per_group)
 from listenlab.session import fresh_path
@@ -244,3 +245,12 @@ FROM {_DAYS} WHERE day IS NOT NULL GROUP BY day
 PLAYS_BY_WEEKDAY_SQL = f"""
 SELECT CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS plays FROM {_DAYS} WHERE day IS NOT NULL GROUP BY 1
 """
+
+PLAYS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(t) AS INTEGER) AS hour, count(*) AS plays
+FROM (SELECT {PLAY_TIME_SQL} AS t FROM listens) WHERE t IS NOT NULL GROUP BY 1
+"""
+
+DAILY_ACTIVE_LISTENERS_SQL = f"""
+SELECT day, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM {_DAYS} WHERE day IS NOT NULL GROUP BY day
+"""
