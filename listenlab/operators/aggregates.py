@@ -37,11 +37,15 @@ def not_null(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
 
 
 def _pick(labels: Sequence[str]) -> Column:
-    """min over struct(label1 IS NULL, label1, label2 IS NULL, label2, ...)."""
+    """min over struct(label1 IS NULL, label1, ..., pair count).
+
+    The pair count never decides (label tuples are distinct after the first
+    aggregate), but reading it keeps the optimizer from folding the hash aggregate on
+    (key, labels) into this sort-based one, which would then sort the raw rows."""
     fields = []
     for i, c in enumerate(labels):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return F.min(F.struct(*fields))
+    return F.min(F.struct(*fields, F.col("_rows").alias("_rows")))
 
 
 def one_label_per_key(df: DataFrame, key: str | Sequence[str], labels: str | Sequence[str],

@@ -88,7 +88,7 @@ def artist_reach(plays: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _smallest_value(c: str):
     """Smallest non-NULL value of ``c``; NULL only when all are NULL."""
-    return F.min(F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")))["v"]
+    return F.min(F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"), F.col("_n").alias("_n")))["v"]
 
 
 def track_catalog(plays: DataFrame) -> DataFrame:
