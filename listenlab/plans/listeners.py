@@ -218,7 +218,7 @@ LISTENING_SESSIONS_SQL = f"""
 WITH v AS (SELECT user_id, {PLAY_TIME_SQL} AS t, track_id FROM listens),
      g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS s
            FROM v WHERE user_id IS NOT NULL AND t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t)),
-     n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+     n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS plays,
        count(DISTINCT track_id) AS tracks
 FROM n GROUP BY user_id, sid
