@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab import schemas
-from listenlab.functions.time import play_time
+from listenlab.functions.time import play_day, play_time
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
 
@@ -94,14 +94,41 @@ def duplicate_listens(plays: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+# The log table is partitioned by the play day written in ts ('none' when there is
+# none), so a merge reads only the days a drop touches.
+LOG_PARTITION = "log_day"
+
+
+def log_day(ts: Column | str = "ts") -> Column:
+    """Partition value of a log row: its play day as text, or 'none'."""
+    return F.coalesce(play_day(ts).cast("string"), F.lit("none"))
+
+
+def write_log_table(plays: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write plays as a log table partitioned by play day."""
+    (plays.select(*schemas.PLAY_COLUMNS).withColumn(LOG_PARTITION, log_day())
+     .write.mode(mode).partitionBy(LOG_PARTITION).parquet(path))
+
+
+def read_log_table(spark: SparkSession, path: str) -> DataFrame:
+    """The log table with its ``log_day`` partition column."""
+    schema = schemas.PLAYS.add(LOG_PARTITION, "string")
+    return spark.read.schema(schema).parquet(path)
+
+
 def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Parsed lines whose six columns match no log row (NULL equal to NULL); of equal new
-    lines only the one with the smallest (source, line_no) is kept."""
-    cond = None
+    lines only the one with the smallest (source, line_no) is kept.
+
+    ``log`` may carry a ``log_day`` column; rows are then matched within their day, so
+    only log partitions of days present in the drop need to be read."""
+    keyed = parsed.withColumn(LOG_PARTITION, log_day())
+    if LOG_PARTITION not in log.columns:
+        log = log.withColumn(LOG_PARTITION, log_day())
+    cond = keyed[LOG_PARTITION] == log[LOG_PARTITION]
     for c in schemas.PLAY_COLUMNS:
-        term = parsed[c].eqNullSafe(log[c])
-        cond = term if cond is None else cond & term
-    unseen = parsed.join(log.select(*schemas.PLAY_COLUMNS), cond, "left_anti")
+        cond = cond & keyed[c].eqNullSafe(log[c])
+    unseen = keyed.join(log.select(LOG_PARTITION, *schemas.PLAY_COLUMNS), cond, "left_anti")
     first = unseen.groupBy(*schemas.PLAY_COLUMNS).agg(
         F.min(F.struct("source", "line_no")).alias("_first"))
     return first.select(F.col("_first.source").alias("source"), F.col("_first.line_no").alias("line_no"),
@@ -109,15 +136,19 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def merge_listen_drops(spark: SparkSession, lines: DataFrame, log_path: str, run_path: str) -> DataFrame:
-    """Merge a drop of raw lines into the Parquet log table at ``log_path``.
+    """Merge a drop of raw lines into the day-partitioned log table at ``log_path``.
 
     Lines are parsed (malformed ones quarantined under ``run_path``), lines already in
-    the log are skipped, and the new rows are appended. Re-running the same drop adds
-    nothing, since its rows are then in the log. Returns the rows this run appended."""
+    the log are skipped, and the new rows are appended. Only the log partitions of days
+    the drop holds are read: the day list has one entry per calendar day, a bound set by
+    the calendar, not the data. Re-running the same drop adds nothing, since its rows
+    are then in the log. Returns the rows this run appended."""
     classified = sinks.write_and_reload(classify_lines(lines), f"{run_path}/lines")
-    log = spark.read.schema(schemas.PLAYS).parquet(log_path)
-    new = sinks.write_and_reload(new_rows_of_drop(parsed_lines(classified), log), f"{run_path}/new")
-    new.select(*schemas.PLAY_COLUMNS).write.mode("append").parquet(log_path)
+    parsed = parsed_lines(classified)
+    days = [r[0] for r in parsed.select(log_day().alias("d")).distinct().collect()]
+    log = read_log_table(spark, log_path).where(F.col(LOG_PARTITION).isin(days))
+    new = sinks.write_and_reload(new_rows_of_drop(parsed, log), f"{run_path}/new")
+    write_log_table(new, log_path, mode="append")
     return new
 
 
