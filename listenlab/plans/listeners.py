@@ -100,6 +100,19 @@ def listening_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return sessionize(typed, "user_id", "played_at", "track_id", gap_seconds)
 
 
+SESSION_BUCKET_MINUTES = 10
+
+
+def session_length_histogram(plays: DataFrame, bucket_minutes: int = SESSION_BUCKET_MINUTES) -> DataFrame:
+    """Sessions and their plays per duration bucket: ``duration_minutes`` is the bucket's
+    lower bound (0 for sessions shorter than ``bucket_minutes``), with no upper cap."""
+    sessions = listening_sessions(plays)
+    seconds = F.expr("timestampdiff(SECOND, session_start, session_end)")
+    bucket = (F.floor(seconds / F.lit(60 * bucket_minutes)) * F.lit(bucket_minutes)).cast("int")
+    return sessions.groupBy(bucket.alias("duration_minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("plays").cast("long").alias("plays"))
+
+
 # Runners --------------------------------------------------------------------------------
 
 def _listens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +155,10 @@ def repeat_listen_share_report(spark: SparkSession, tables_dir: str) -> DataFram
     return repeat_listen_share(_listens(spark, tables_dir))
 
 
+def session_length_histogram_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_length_histogram(_listens(spark, tables_dir))
+
+
 def listening_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listening_sessions(_listens(spark, tables_dir))
 
@@ -223,3 +240,10 @@ SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS play
        count(DISTINCT track_id) AS tracks
 FROM n GROUP BY user_id, sid
 """
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL})
+SELECT CAST(floor(date_diff('second', session_start, session_end) / 600) * 10 AS INTEGER) AS duration_minutes,
+       count(*) AS sessions, CAST(sum(plays) AS BIGINT) AS plays
+FROM s GROUP BY 1
+"""

@@ -44,12 +44,24 @@ def invalid_play_times(plays: DataFrame) -> DataFrame:
     return count_rows(plays.where(play_day("ts").isNull()), "ts", "rows")
 
 
+def name_conflicts(plays: DataFrame, id_col: str, name_col: str) -> DataFrame:
+    """Ids shown under two or more distinct non-NULL names (compared exactly), with the
+    sorted names and the id's total plays. Names are gathered per id only after a hash
+    aggregate on (id, name), so a list holds one entry per name variant."""
+    pairs = count_rows(not_null(plays, id_col), [id_col, name_col], "_n")
+    per_id = pairs.groupBy(id_col).agg(
+        F.sort_array(F.collect_list(name_col)).alias("names"), F.sum("_n").cast("long").alias("plays"))
+    return per_id.where(F.size("names") >= 2).select(id_col, "names", "plays")
+
+
 def track_name_conflicts(plays: DataFrame) -> DataFrame:
     """Track ids shown under two or more names, with the sorted names and total plays."""
-    pairs = count_rows(not_null(plays, "track_id"), ["track_id", "track_name"], "_n")
-    per_track = pairs.groupBy("track_id").agg(
-        F.sort_array(F.collect_list("track_name")).alias("names"), F.sum("_n").cast("long").alias("plays"))
-    return per_track.where(F.size("names") >= 2).select("track_id", "names", "plays")
+    return name_conflicts(plays, "track_id", "track_name")
+
+
+def artist_name_conflicts(plays: DataFrame) -> DataFrame:
+    """Artist ids shown under two or more names (case variants included)."""
+    return name_conflicts(plays, "artist_id", "artist_name")
 
 
 def users_without_profile(plays: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -73,6 +85,10 @@ def track_name_conflicts_report(spark: SparkSession, tables_dir: str) -> DataFra
     return track_name_conflicts(tables.read_listens(spark, tables_dir))
 
 
+def artist_name_conflicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return artist_name_conflicts(tables.read_listens(spark, tables_dir))
+
+
 def users_without_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users_without_profile(tables.read_listens(spark, tables_dir), tables.read_profiles(spark, tables_dir))
 
@@ -102,3 +118,9 @@ LISTENS_QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$')) AS blank_rows, "
     f"count(DISTINCT {c}) AS distinct_values FROM listens"
     for c in schemas.PLAY_COLUMNS)
+
+ARTIST_NAME_CONFLICTS_SQL = """
+SELECT artist_id, list_sort(list_distinct(list(artist_name))) AS names, count(*) AS plays
+FROM listens WHERE artist_id IS NOT NULL GROUP BY artist_id
+HAVING count(DISTINCT artist_name) >= 2
+"""

@@ -113,6 +113,12 @@ def daily_listening_totals(plays: DataFrame) -> DataFrame:
         F.count_distinct("track_id").alias("tracks"))
 
 
+def monthly_active_listeners(plays: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per calendar month of the written day."""
+    return with_day(plays).groupBy(month_start("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+
+
 def plays_by_hour(plays: DataFrame) -> DataFrame:
     """Plays per UTC hour of day, for rows whose time is readable."""
     t = play_time("ts")
@@ -166,6 +172,10 @@ def daily_listening_totals_report(spark: SparkSession, tables_dir: str) -> DataF
     return daily_listening_totals(_listens(spark, tables_dir))
 
 
+def monthly_active_listeners_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_active_listeners(_listens(spark, tables_dir))
+
+
 def plays_by_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_by_hour(_listens(spark, tables_dir))
 
@@ -254,3 +264,8 @@ FROM (SELECT {PLAY_TIME_SQL} AS t FROM listens) WHERE t IS NOT NULL GROUP BY 1
 DAILY_ACTIVE_LISTENERS_SQL = f"""
 SELECT day, count(*) AS plays, count(DISTINCT user_id) AS listeners FROM {_DAYS} WHERE day IS NOT NULL GROUP BY day
 """
+
+MONTHLY_ACTIVE_LISTENERS_SQL = f"""
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM {_DAYS} WHERE day IS NOT NULL GROUP BY 1
+"""

@@ -56,6 +56,9 @@ CASES = [
     (listeners.listening_sessions_report, listeners.LISTENING_SESSIONS_SQL),
     (recommend.user_track_plays_report, recommend.USER_TRACK_PLAYS_SQL),
     (explore.explore_table_job, explore.EXPLORE_TABLE_SQL),
+    (quality.artist_name_conflicts_report, quality.ARTIST_NAME_CONFLICTS_SQL),
+    (trends.monthly_active_listeners_report, trends.MONTHLY_ACTIVE_LISTENERS_SQL),
+    (listeners.session_length_histogram_report, listeners.SESSION_LENGTH_HISTOGRAM_SQL),
 ]
 
 
@@ -64,3 +67,15 @@ def test_job_matches_reference_sql(spark, tables_dir, duck, job, sql):
     got = job(spark, tables_dir).collect()
     expected = duck.sql(sql).fetchall()
     assert as_multiset(got) == as_multiset(expected)
+
+
+@pytest.mark.parametrize("job", [trends.weekly_hits_report, trends.plays_by_hour_report,
+                                 listeners.listening_sessions_report, trends.daily_listening_totals_report],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_move_with_session_time_zone(spark, tables_dir, job):
+    utc = as_multiset(job(spark, tables_dir).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert as_multiset(job(spark, tables_dir).collect()) == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
