@@ -82,7 +82,10 @@ def artist_reach(plays: DataFrame, k: int = TOP_K) -> DataFrame:
     per_artist = rows.groupBy("artist_id").agg(
         F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("plays"))
     top = top_k(per_artist, [F.col("listeners").desc(), F.col("plays").desc(), F.col("artist_id").asc()], k)
-    names = one_label_per_key(rows, "artist_id", "artist_name")
+    # Names only for the k listed artists: the log is cut to them by a broadcast
+    # semi-join (k rows) before names are aggregated.
+    listed = rows.join(F.broadcast(top.select("artist_id")), "artist_id", "left_semi")
+    names = one_label_per_key(listed, "artist_id", "artist_name")
     return attach_bounded(names, top, "artist_id").select("artist_id", "listeners", "plays", "artist_name")
 
 

@@ -91,10 +91,13 @@ def weekly_chart_positions(plays: DataFrame, size: int = CHART_SIZE) -> DataFram
     was not charted then)."""
     chart = top_n_per_group(weekly_track_counts(plays), "week_start",
                             [F.col("plays").desc(), F.col("track_id").asc()], size, "position")
-    before = chart.select(F.date_add("week_start", 7).alias("week_start"), "track_id",
-                          F.col("position").alias("previous_position"))
-    return chart.join(before, ["week_start", "track_id"], "left").select(
-        "week_start", "position", "track_id", "plays", "previous_position")
+    # Each track's chart entries in week order: at most one per week, so the window is
+    # bounded by the calendar, and the log is read once.
+    by_track = Window.partitionBy("track_id").orderBy("week_start")
+    last_week = F.lag("week_start").over(by_track)
+    previous = F.when(last_week == F.date_sub("week_start", 7), F.lag("position").over(by_track))
+    return chart.select("week_start", "position", "track_id", "plays",
+                        previous.cast("int").alias("previous_position"))
 
 
 def monthly_top_artists(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
