@@ -125,10 +125,13 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     keyed = parsed.withColumn(LOG_PARTITION, log_day())
     if LOG_PARTITION not in log.columns:
         log = log.withColumn(LOG_PARTITION, log_day())
-    cond = keyed[LOG_PARTITION] == log[LOG_PARTITION]
+    # Distinct log rows: copies of one play are combined map-side instead of all landing
+    # on one task of the anti join, whose right side cannot be split.
+    known = log.select(LOG_PARTITION, *schemas.PLAY_COLUMNS).distinct()
+    cond = keyed[LOG_PARTITION] == known[LOG_PARTITION]
     for c in schemas.PLAY_COLUMNS:
-        cond = cond & keyed[c].eqNullSafe(log[c])
-    unseen = keyed.join(log.select(LOG_PARTITION, *schemas.PLAY_COLUMNS), cond, "left_anti")
+        cond = cond & keyed[c].eqNullSafe(known[c])
+    unseen = keyed.join(known, cond, "left_anti")
     first = unseen.groupBy(*schemas.PLAY_COLUMNS).agg(
         F.min(F.struct("source", "line_no")).alias("_first"))
     return first.select(F.col("_first.source").alias("source"), F.col("_first.line_no").alias("line_no"),

@@ -67,7 +67,8 @@ def artist_name_conflicts(plays: DataFrame) -> DataFrame:
 def users_without_profile(plays: DataFrame, profiles: DataFrame) -> DataFrame:
     """Listeners with plays but no profile row, with their play counts."""
     per_user = count_rows(not_null(plays, "user_id"), "user_id")
-    ids = profiles.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id"))
+    # Distinct ids: a repeated profile id cannot pile up on the anti join's build side.
+    ids = profiles.where(F.col("id").isNotNull()).select(F.col("id").alias("user_id")).distinct()
     return per_user.join(ids, "user_id", "left_anti")
 
 
