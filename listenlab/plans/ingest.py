@@ -94,24 +94,31 @@ def duplicate_listens(plays: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-# The log table is partitioned by the play day written in ts ('none' when there is
-# none), so a merge reads only the days a drop touches.
-LOG_PARTITION = "log_day"
+# The log table is partitioned by the month of the play day written in ts ('none' when
+# there is no day), so a merge reads only the months a drop touches. Months rather than
+# days: a drop spans weeks of late plays, and month folders stay large enough to avoid
+# small files while still pruning all but a few percent of a multi-year log.
+LOG_PARTITION = "log_month"
 
 
-def log_day(ts: Column | str = "ts") -> Column:
-    """Partition value of a log row: its play day as text, or 'none'."""
-    return F.coalesce(play_day(ts).cast("string"), F.lit("none"))
+def log_month(ts: Column | str = "ts") -> Column:
+    """Partition value of a log row: the month of its play day as YYYY-MM, or 'none'."""
+    return F.coalesce(F.date_format(play_day(ts), "yyyy-MM"), F.lit("none"))
 
 
 def write_log_table(plays: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write plays as a log table partitioned by play day."""
-    (plays.select(*schemas.PLAY_COLUMNS).withColumn(LOG_PARTITION, log_day())
+    """Write plays as a log table partitioned by play month.
+
+    Rows are rebalanced by month first, so each month is written by few tasks instead
+    of every task writing a small file into every month; adaptive execution still
+    splits a month that holds a large share of the rows."""
+    (plays.select(*schemas.PLAY_COLUMNS).withColumn(LOG_PARTITION, log_month())
+     .hint("rebalance", LOG_PARTITION)
      .write.mode(mode).partitionBy(LOG_PARTITION).parquet(path))
 
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """The log table with its ``log_day`` partition column."""
+    """The log table with its ``log_month`` partition column."""
     schema = schemas.PLAYS.add(LOG_PARTITION, "string")
     return spark.read.schema(schema).parquet(path)
 
@@ -120,11 +127,11 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Parsed lines whose six columns match no log row (NULL equal to NULL); of equal new
     lines only the one with the smallest (source, line_no) is kept.
 
-    ``log`` may carry a ``log_day`` column; rows are then matched within their day, so
-    only log partitions of days present in the drop need to be read."""
-    keyed = parsed.withColumn(LOG_PARTITION, log_day())
+    ``log`` may carry a ``log_month`` column; rows are then matched within their month,
+    so only log partitions of months present in the drop need to be read."""
+    keyed = parsed.withColumn(LOG_PARTITION, log_month())
     if LOG_PARTITION not in log.columns:
-        log = log.withColumn(LOG_PARTITION, log_day())
+        log = log.withColumn(LOG_PARTITION, log_month())
     # Distinct log rows: copies of one play are combined map-side instead of all landing
     # on one task of the anti join, whose right side cannot be split.
     known = log.select(LOG_PARTITION, *schemas.PLAY_COLUMNS).distinct()
@@ -139,17 +146,17 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def merge_listen_drops(spark: SparkSession, lines: DataFrame, log_path: str, run_path: str) -> DataFrame:
-    """Merge a drop of raw lines into the day-partitioned log table at ``log_path``.
+    """Merge a drop of raw lines into the month-partitioned log table at ``log_path``.
 
     Lines are parsed (malformed ones quarantined under ``run_path``), lines already in
-    the log are skipped, and the new rows are appended. Only the log partitions of days
-    the drop holds are read: the day list has one entry per calendar day, a bound set by
-    the calendar, not the data. Re-running the same drop adds nothing, since its rows
+    the log are skipped, and the new rows are appended. Only the log partitions of
+    months the drop holds are read: the month list has one entry per calendar month, a
+    bound set by the calendar, not the data. Re-running the same drop adds nothing, since its rows
     are then in the log. Returns the rows this run appended."""
     classified = sinks.write_and_reload(classify_lines(lines), f"{run_path}/lines")
     parsed = parsed_lines(classified)
-    days = [r[0] for r in parsed.select(log_day().alias("d")).distinct().collect()]
-    log = read_log_table(spark, log_path).where(F.col(LOG_PARTITION).isin(days))
+    months = [r[0] for r in parsed.select(log_month().alias("m")).distinct().collect()]
+    log = read_log_table(spark, log_path).where(F.col(LOG_PARTITION).isin(months))
     new = sinks.write_and_reload(new_rows_of_drop(parsed, log), f"{run_path}/new")
     write_log_table(new, log_path, mode="append")
     return new

@@ -60,3 +60,22 @@ def test_line_parser_quarantines_wrong_field_counts(spark):
     assert parsed == {1: ("a", "b", "c", "d", "e", "f"), 4: ("a", '"b', None, "d", "e", "f")}
     counts = {r.line_no: r.field_count for r in ingest.quarantined_lines(classified).collect()}
     assert counts == {2: 5, 3: 0, 5: 7}
+
+
+def test_merge_adds_only_new_rows_and_is_rerunnable(spark):
+    base = tempfile.mkdtemp()
+    log_path = os.path.join(base, "log")
+    # Made-up log rows and a delivered drop that repeats one of them.
+    ingest.write_log_table(spark.createDataFrame(ODD_ROWS[:2], schemas.PLAYS), log_path)
+    lines = spark.createDataFrame([
+        ("d1", 1, "u1\t\ta\tName, with comma\tt1\tsay \"hi\""),
+        ("d1", 2, "u9\t2005-02-01T00:00:00Z\ta\tA\tt9\tT9"),
+        ("d2", 1, "u9\t2005-02-01T00:00:00Z\ta\tA\tt9\tT9"),
+        ("d2", 2, "too\tfew"),
+    ], schemas.LISTEN_LINES)
+    first = ingest.merge_listen_drops(spark, lines, log_path, os.path.join(base, "run1"))
+    assert [(r.source, r.line_no, r.user_id) for r in first.collect()] == [("d1", 2, "u9")]
+    again = ingest.merge_listen_drops(spark, lines, log_path, os.path.join(base, "run2"))
+    assert again.count() == 0
+    log = ingest.read_log_table(spark, log_path).select(*schemas.PLAY_COLUMNS)
+    assert log.count() == 3 and log.where("user_id = 'u9'").count() == 1
