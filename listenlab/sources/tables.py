@@ -2,7 +2,7 @@
 
 A folder holds one ``<name>.parquet`` per table (``listens``, ``profiles``,
 ``listen_lines`` and the country lookups). Declaring the schema keeps reads cheap
-(no footer sampling for inference) and makes the column types a contract."""
+(no footer sampling for inference) and makes the column types explicit."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Small made-up logs that pin the tie, name, join and week rules."""
+"""Small made-up logs (invented for these tests) that pin the tie, name, join and week rules."""
 
 from __future__ import annotations
 
