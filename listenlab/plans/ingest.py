@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listenlab import schemas
 from listenlab.functions.time import play_day, play_time
@@ -119,7 +120,7 @@ def write_log_table(plays: DataFrame, path: str, mode: str = "errorifexists") ->
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """The log table with its ``log_month`` partition column."""
-    schema = schemas.PLAYS.add(LOG_PARTITION, "string")
+    schema = T.StructType(list(schemas.PLAYS.fields) + [T.StructField(LOG_PARTITION, T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
 

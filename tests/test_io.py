@@ -79,3 +79,11 @@ def test_merge_adds_only_new_rows_and_is_rerunnable(spark):
     assert again.count() == 0
     log = ingest.read_log_table(spark, log_path).select(*schemas.PLAY_COLUMNS)
     assert log.count() == 3 and log.where("user_id = 'u9'").count() == 1
+
+
+def test_reading_the_log_table_leaves_the_play_schema_alone(spark):
+    before = schemas.PLAYS.simpleString()
+    path = os.path.join(tempfile.mkdtemp(), "log")
+    ingest.write_log_table(spark.createDataFrame(ODD_ROWS, schemas.PLAYS), path)
+    assert len(ingest.read_log_table(spark, path).columns) == 7
+    assert schemas.PLAYS.simpleString() == before
