@@ -62,16 +62,13 @@ def test_dense_indices_round_trip(spark, tables_dir):
 def test_planted_preferences_are_recovered(spark):
     # Made-up listeners in two groups, each playing only its own group's tracks.
     rng = random.Random(5)
-    rows = []
-    for u in range(40):
-        group = u % 2
-        for t in range(20):
-            if t % 2 == group and rng.random() < 0.7:
-                rows.append((u, t, rng.randint(1, 5)))
-    pairs = spark.createDataFrame(rows, "user_index int, track_index int, plays long")
-    model = recommend.fit_als(pairs, max_iter=10)
-    recs = recommend.recommend_top_n(model, 5).collect()
-    assert recs and all(r.track_index % 2 == r.user_index % 2 for r in recs)
+    rows = [(u, t, rng.randint(1, 5)) for u in range(80) for t in range(20)
+            if t % 2 == u % 2 and rng.random() < 0.8]
+    for parts in (1, 4):
+        pairs = spark.createDataFrame(rows, "user_index int, track_index int, plays long").repartition(parts)
+        model = recommend.fit_als(pairs, max_iter=10)
+        recs = recommend.recommend_top_n(model, 3).collect()
+        assert len(recs) == 240 and all(r.track_index % 2 == r.user_index % 2 for r in recs)
     scored = recommend.score_pairs(model, spark.createDataFrame(
         [(0, 0, 1), (0, 999, 1), (999, 0, 1)], "user_index int, track_index int, plays long"))
     assert [(r.user_index, r.track_index) for r in scored.collect()] == [(0, 0)]
