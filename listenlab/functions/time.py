@@ -40,7 +40,12 @@ def play_day(ts: Column | str) -> Column:
 
 
 def play_time(ts: Column | str) -> Column:
-    """UTC play time as ``timestamp_ntz``; NULL for any other form or an invalid clock."""
+    """UTC play time as ``timestamp_ntz``; NULL for any other form or an invalid clock.
+
+    Three anchored regular expressions check the form (cheaper here than one pattern with
+    alternation, or a per-character translation); the clock is read by a cast, which
+    rejects impossible dates and times. Callers needing the value twice should select
+    it once and refer to the column."""
     ts = _col(ts)
     local = F.concat(F.substring(ts, 1, 10), F.lit(" "), F.substring(ts, 12, 8)).try_cast("timestamp_ntz")
     sign = F.when(F.substring(ts, 20, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))

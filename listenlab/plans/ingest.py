@@ -28,10 +28,12 @@ FIELD_COUNT = len(schemas.PLAY_COLUMNS)
 def classify_listens(plays: DataFrame) -> DataFrame:
     """Every log row with ``played_at`` (UTC) and an outcome: accepted, or quarantined
     with reason 'no user' (checked first) or 'bad time'."""
-    t = play_time("ts")
+    # The play time is selected once; the reason reads the column, so the parse is not
+    # repeated inside the CASE branches.
+    timed = plays.select(*schemas.PLAY_COLUMNS, play_time("ts").alias("played_at"))
     reason = (F.when(F.col("user_id").isNull(), F.lit("no user"))
-               .when(t.isNull(), F.lit("bad time")))
-    return plays.select(*schemas.PLAY_COLUMNS, t.alias("played_at"), reason.alias("reason")).withColumn(
+               .when(F.col("played_at").isNull(), F.lit("bad time")))
+    return timed.select(*schemas.PLAY_COLUMNS, "played_at", reason.alias("reason")).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)))
 
 
@@ -43,9 +45,19 @@ def quarantined_listens(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == QUARANTINED).select(*schemas.PLAY_COLUMNS, "reason")
 
 
+def with_play_time(rows: DataFrame, name: str = "played_at") -> DataFrame:
+    """Rows whose ``ts`` reads as a UTC play time, with that time as ``name``.
+
+    The time comes out of a one-element ``explode``: a NULL filter after a generator is
+    not pushed below it, so the parse runs once per row instead of once in the filter
+    and again in the projection."""
+    parsed = rows.select("*", F.explode(F.array(play_time("ts"))).alias(name))
+    return parsed.where(F.col(name).isNotNull())
+
+
 def load_listens(plays: DataFrame) -> DataFrame:
     """Accepted rows of the log with their UTC play time (repeats stay repeated)."""
-    return typed_listens(classify_listens(plays))
+    return with_play_time(plays.where(F.col("user_id").isNotNull())).select(*TYPED_COLUMNS)
 
 
 # Raw lines -----------------------------------------------------------------------------

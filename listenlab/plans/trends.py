@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenlab.functions.time import iso_weekday, month_start, play_day, play_time, week_end, week_start
-from listenlab.plans.ingest import PLAY_TIME_SQL
+from listenlab.functions.time import iso_weekday, month_start, play_day, week_end, week_start
+from listenlab.plans.ingest import PLAY_TIME_SQL, with_play_time
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             one_leader_per_group, top_n_per_group)
 from listenlab.session import fresh_path
@@ -27,8 +27,11 @@ WEEKLY_TRACK_COLUMNS = ("week_start", "week_end", "track_id", "plays", "track_na
 
 
 def with_day(plays: DataFrame) -> DataFrame:
-    """Rows that have a calendar day in the first ten characters of ``ts``."""
-    return plays.withColumn("day", play_day("ts")).where(F.col("day").isNotNull())
+    """Rows that have a calendar day in the first ten characters of ``ts``, with it as
+    ``day``. As in :func:`listenlab.plans.ingest.with_play_time`, the day comes out of a
+    one-element generator so that the NULL filter does not re-run the parse."""
+    parsed = plays.select("*", F.explode(F.array(play_day("ts"))).alias("day"))
+    return parsed.where(F.col("day").isNotNull())
 
 
 def weekly_counts(plays: DataFrame, key: str) -> DataFrame:
@@ -124,8 +127,8 @@ def monthly_active_listeners(plays: DataFrame) -> DataFrame:
 
 def plays_by_hour(plays: DataFrame) -> DataFrame:
     """Plays per UTC hour of day, for rows whose time is readable."""
-    t = play_time("ts")
-    return count_rows(plays.where(t.isNotNull()).select(F.hour(t).cast("int").alias("hour")), "hour")
+    timed = with_play_time(plays.select("ts"))
+    return count_rows(timed.select(F.hour("played_at").cast("int").alias("hour")), "hour")
 
 
 def plays_by_weekday(plays: DataFrame) -> DataFrame:

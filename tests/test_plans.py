@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from listenlab.plans import approx, charts, countries, listeners, quality, recommend, trends
+from listenlab.plans import approx, charts, countries, ingest, listeners, quality, recommend, trends
 from listenlab.sources import tables
 
 
@@ -79,3 +79,9 @@ def test_top_n_per_group_is_cut_before_the_shuffle(logs):
 
 def test_only_the_heavy_hitter_summary_runs_python(logs):
     assert "MapInPandas" in _plan(approx.approx_top_tracks(logs[0]))
+
+
+def test_time_parses_run_once_per_row(logs):
+    # Three anchored patterns make one play-time parse; one pattern makes a day parse.
+    assert _plan(ingest.load_listens(logs[0])).count("RLIKE") == 3
+    assert _plan(trends.daily_listening_totals(logs[0])).count("RLIKE") == 1
