@@ -25,8 +25,3 @@ def with_profiles(per_user: DataFrame, profiles: DataFrame, user_col: str = "use
 def attach_bounded(df: DataFrame, bounded: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``df`` to a side whose row count is bounded by construction (top-k, lookups)."""
     return df.join(F.broadcast(bounded), on, how)
-
-
-def attach(df: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join without a hint; adaptive execution picks the strategy from measured sizes."""
-    return df.join(other, on, how)

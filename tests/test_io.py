@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from listenlab import schemas
 from listenlab.plans import explore, ingest
 from listenlab.sources import sinks, text
@@ -87,3 +89,17 @@ def test_reading_the_log_table_leaves_the_play_schema_alone(spark):
     ingest.write_log_table(spark.createDataFrame(ODD_ROWS, schemas.PLAYS), path)
     assert len(ingest.read_log_table(spark, path).columns) == 7
     assert schemas.PLAYS.simpleString() == before
+
+
+def test_typed_log_and_quarantine_partition_the_input(spark, tables_dir):
+    from listenlab.sources import tables
+
+    plays = tables.read_listens(spark, tables_dir)
+    out = os.path.join(tempfile.mkdtemp(), "typed")
+    typed = ingest.load_listens_job(spark, tables_dir, out)
+    split = spark.read.parquet(out)
+    quarantine = ingest.quarantined_listens(split)
+    assert typed.count() + quarantine.count() == plays.count()
+    reasons = {r.reason: r.n for r in quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert set(reasons) <= {"no user", "bad time"}
+    assert reasons.get("no user", 0) == plays.where("user_id IS NULL").count()
