@@ -95,16 +95,20 @@ def approx_top_tracks(plays: DataFrame, k: int = TOP_K, capacity: int = SUMMARY_
 # Runners --------------------------------------------------------------------------------
 
 def approx_track_listeners_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_track_listeners` over the tables in ``tables_dir``."""
     return approx_track_listeners(tables.read_listens(spark, tables_dir))
 
 
 def approx_daily_listeners_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_daily_listeners` over the tables in ``tables_dir``."""
     return approx_daily_listeners(tables.read_listens(spark, tables_dir))
 
 
 def approx_plays_per_user_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_plays_per_user_quantiles` over the tables in ``tables_dir``."""
     return approx_plays_per_user_quantiles(tables.read_listens(spark, tables_dir))
 
 
 def approx_top_tracks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`approx_top_tracks` over the tables in ``tables_dir``."""
     return approx_top_tracks(tables.read_listens(spark, tables_dir))

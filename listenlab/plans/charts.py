@@ -155,18 +155,22 @@ def heavy_users_report(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 
 def track_reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`track_reach` over the tables in ``tables_dir``."""
     return track_reach(tables.read_listens(spark, tables_dir))
 
 
 def artist_reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`artist_reach` over the tables in ``tables_dir``."""
     return artist_reach(tables.read_listens(spark, tables_dir))
 
 
 def track_catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`track_catalog` over the tables in ``tables_dir``."""
     return track_catalog(tables.read_listens(spark, tables_dir))
 
 
 def long_tail_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`long_tail_share` over the tables in ``tables_dir``."""
     return long_tail_share(tables.read_listens(spark, tables_dir))
 
 

@@ -156,14 +156,17 @@ def country_count_lines_report(spark: SparkSession, tables_dir: str, out_path: s
 
 
 def country_to_alpha2_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`country_to_alpha2` over the tables in ``tables_dir``."""
     return country_to_alpha2(tables.read_profiles(spark, tables_dir), tables.read_country_names(spark, tables_dir))
 
 
 def alpha2_to_alpha3_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`alpha2_to_alpha3` over the tables in ``tables_dir``."""
     return alpha2_to_alpha3(tables.read_country_codes(spark, tables_dir))
 
 
 def geocode_country_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`geocode_country_codes` over the tables in ``tables_dir``."""
     return geocode_country_codes(tables.read_geocode_responses(spark, tables_dir))
 
 

@@ -197,10 +197,12 @@ def parse_listen_lines_job(spark: SparkSession, tables_dir: str, out_path: str |
 
 
 def dedupe_listens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`dedupe_listens` over the tables in ``tables_dir``."""
     return dedupe_listens(tables.read_listens(spark, tables_dir))
 
 
 def duplicate_listens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`duplicate_listens` over the tables in ``tables_dir``."""
     return duplicate_listens(tables.read_listens(spark, tables_dir))
 
 

@@ -124,42 +124,52 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_listening_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`user_listening_summary` over the tables in ``tables_dir``."""
     return user_listening_summary(_listens(spark, tables_dir))
 
 
 def user_top_artist_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`user_top_artist` over the tables in ``tables_dir``."""
     return user_top_artist(_listens(spark, tables_dir))
 
 
 def user_top_tracks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`user_top_tracks` over the tables in ``tables_dir``."""
     return user_top_tracks(_listens(spark, tables_dir))
 
 
 def top_tracks_by_country_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`top_tracks_by_country` over the tables in ``tables_dir``."""
     return top_tracks_by_country(_listens(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def top_artists_by_age_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`top_artists_by_age_bucket` over the tables in ``tables_dir``."""
     return top_artists_by_age_bucket(_listens(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def plays_by_gender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`plays_by_gender` over the tables in ``tables_dir``."""
     return plays_by_gender(_listens(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def registration_cohorts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`registration_cohorts` over the tables in ``tables_dir``."""
     return registration_cohorts(_listens(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 def repeat_listen_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`repeat_listen_share` over the tables in ``tables_dir``."""
     return repeat_listen_share(_listens(spark, tables_dir))
 
 
 def session_length_histogram_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`session_length_histogram` over the tables in ``tables_dir``."""
     return session_length_histogram(_listens(spark, tables_dir))
 
 
 def listening_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`listening_sessions` over the tables in ``tables_dir``."""
     return listening_sessions(_listens(spark, tables_dir))
 
 

@@ -67,6 +67,7 @@ def load_profiles_job(spark: SparkSession, profiles_tsv: str, out_path: str | No
 
 
 def conflicting_profiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`conflicting_profiles` over the tables in ``tables_dir``."""
     return conflicting_profiles(tables.read_profiles(spark, tables_dir))
 
 

@@ -75,22 +75,27 @@ def users_without_profile(plays: DataFrame, profiles: DataFrame) -> DataFrame:
 # Runners --------------------------------------------------------------------------------
 
 def listens_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`listens_quality_report` over the tables in ``tables_dir``."""
     return listens_quality_report(tables.read_listens(spark, tables_dir))
 
 
 def invalid_play_times_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`invalid_play_times` over the tables in ``tables_dir``."""
     return invalid_play_times(tables.read_listens(spark, tables_dir))
 
 
 def track_name_conflicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`track_name_conflicts` over the tables in ``tables_dir``."""
     return track_name_conflicts(tables.read_listens(spark, tables_dir))
 
 
 def artist_name_conflicts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`artist_name_conflicts` over the tables in ``tables_dir``."""
     return artist_name_conflicts(tables.read_listens(spark, tables_dir))
 
 
 def users_without_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`users_without_profile` over the tables in ``tables_dir``."""
     return users_without_profile(tables.read_listens(spark, tables_dir), tables.read_profiles(spark, tables_dir))
 
 

@@ -143,10 +143,12 @@ def _listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_track_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_track_counts` over the tables in ``tables_dir``."""
     return weekly_track_counts(_listens(spark, tables_dir))
 
 
 def weekly_top_tracks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_top_tracks` over the tables in ``tables_dir``."""
     return weekly_top_tracks(_listens(spark, tables_dir))
 
 
@@ -159,34 +161,42 @@ def weekly_hits_report(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 
 def weekly_top_artists_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_top_artists` over the tables in ``tables_dir``."""
     return weekly_top_artists(_listens(spark, tables_dir))
 
 
 def artist_weekly_hits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`artist_weekly_hits` over the tables in ``tables_dir``."""
     return artist_weekly_hits(_listens(spark, tables_dir))
 
 
 def weekly_chart_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_chart_positions` over the tables in ``tables_dir``."""
     return weekly_chart_positions(_listens(spark, tables_dir))
 
 
 def monthly_top_artists_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`monthly_top_artists` over the tables in ``tables_dir``."""
     return monthly_top_artists(_listens(spark, tables_dir))
 
 
 def daily_listening_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`daily_listening_totals` over the tables in ``tables_dir``."""
     return daily_listening_totals(_listens(spark, tables_dir))
 
 
 def monthly_active_listeners_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`monthly_active_listeners` over the tables in ``tables_dir``."""
     return monthly_active_listeners(_listens(spark, tables_dir))
 
 
 def plays_by_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`plays_by_hour` over the tables in ``tables_dir``."""
     return plays_by_hour(_listens(spark, tables_dir))
 
 
 def plays_by_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`plays_by_weekday` over the tables in ``tables_dir``."""
     return plays_by_weekday(_listens(spark, tables_dir))
 
 
