@@ -29,14 +29,12 @@ def listens_quality_report(plays: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_rows"),
         F.sum(F.when(F.col("value").rlike(_BLANK), F.col("_n")).otherwise(0)).cast("long").alias("blank_rows"),
         F.count(F.col("value")).alias("distinct_values"))
+    # Every row gives each column one value, so a column's value counts sum to the row
+    # count. The fixed list of six names keeps all columns when the table is empty.
     names = plays.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    total = plays.agg(F.count(F.lit(1)).alias("_total"))
-    # Six fixed column names and one total: both sides are constant size.
-    return (names.crossJoin(F.broadcast(total)).join(F.broadcast(stats), "column", "left")
-            .select("column", F.col("_total").alias("rows"),
-                    F.coalesce("null_rows", F.lit(0)).cast("long").alias("null_rows"),
-                    F.coalesce("blank_rows", F.lit(0)).cast("long").alias("blank_rows"),
-                    F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values")))
+    return (names.join(F.broadcast(stats), "column", "left")
+            .select("column", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                for c in ("rows", "null_rows", "blank_rows", "distinct_values")]))
 
 
 def invalid_play_times(plays: DataFrame) -> DataFrame:

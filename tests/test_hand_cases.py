@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from listenlab import schemas
-from listenlab.plans import charts, countries, listeners, trends
+from listenlab.plans import charts, countries, listeners, quality, trends
 
 
 def plays_df(spark, rows):
@@ -96,5 +96,7 @@ def test_empty_log_gives_empty_results(spark):
     assert charts.top_tracks(empty).count() == 0
     assert countries.plays_by_country(empty, prof).count() == 0
     assert listeners.listening_sessions(empty).count() == 0
+    report = sorted(tuple(r) for r in quality.listens_quality_report(empty).collect())
+    assert report == sorted((c, 0, 0, 0, 0) for c in schemas.PLAY_COLUMNS)
     tail = charts.long_tail_share(empty).first()
     assert (tail.plays, tail.tracks, tail.head_plays, tail.head_share) == (0, 0, 0, None)

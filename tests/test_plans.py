@@ -43,7 +43,6 @@ def _jobs(plays, profiles):
 BOUNDED_SINGLE_TASK = {
     "weekly_hits": "lag over one leader row per week",
     "long_tail_share": "one-row totals",
-    "quality": "one-row total",
     "track_index": "offsets of at most 4,096 id buckets",
 }
 
