@@ -25,13 +25,23 @@ _TSV = {
 }
 
 
+# With an explicit NULL marker, an empty string is exported as two double quotes, the
+# form Spark's CSV writer gives it; an empty field itself always reads as NULL.
+EXPORTED_EMPTY = '""'
+
+
 def read_profiles_tsv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Profile export: tab-separated with a header line, columns taken by position.
 
-    ``null_value`` is the field text that means NULL: empty by default; an export that
-    marks NULL explicitly (such as ``\\N``) keeps empty strings apart from NULL."""
-    return spark.read.csv(path, schema=schemas.PROFILES, header=True, enforceSchema=True,
-                          nullValue=null_value, **_TSV)
+    ``null_value`` is the field text that means NULL: empty by default. An export that
+    marks NULL explicitly (such as ``\\N``) writes an empty string as ``""``, which is
+    read back as an empty string, so the two stay apart."""
+    df = spark.read.csv(path, schema=schemas.PROFILES, header=True, enforceSchema=True,
+                        nullValue=null_value, **_TSV)
+    if not null_value:
+        return df
+    return df.select(*[F.when(F.col(c) == F.lit(EXPORTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c)
+                       for c in schemas.PROFILE_COLUMNS])
 
 
 def read_plays_tsv(spark: SparkSession, path: str) -> DataFrame:

@@ -103,3 +103,26 @@ def test_typed_log_and_quarantine_partition_the_input(spark, tables_dir):
     reasons = {r.reason: r.n for r in quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(reasons) <= {"no user", "bad time"}
     assert reasons.get("no user", 0) == plays.where("user_id IS NULL").count()
+
+
+def test_profile_tsv_reader_takes_columns_by_position(spark):
+    folder = tempfile.mkdtemp()
+    # A made-up export whose header names differ from the schema's.
+    with open(os.path.join(folder, "profiles.tsv"), "w", encoding="utf-8") as f:
+        f.write("#id\tsex\tyears\tland\tsince\n")
+        f.write('user_1\t""\t\\N\t Veldormi \tMar 1, 2009\n')
+        f.write("user_2\tm\t 33\tLumshabel, Federated States of\t\\N\n")
+    rows = sorted(tuple(r) for r in text.read_profiles_tsv(spark, folder, null_value="\\N").collect())
+    assert rows == [("user_1", "", None, " Veldormi ", "Mar 1, 2009"),
+                    ("user_2", "m", " 33", "Lumshabel, Federated States of", None)]
+
+
+def test_profile_export_round_trip_keeps_empty_apart_from_null(spark):
+    # Made-up profile rows with an empty gender, a NULL age and padded country text.
+    rows = [("user_1", "", None, " Veldormi ", "Mar 1, 2009"), ("user_2", None, "", "X", "")]
+    path = os.path.join(tempfile.mkdtemp(), "export")
+    (spark.createDataFrame(rows, schemas.PROFILES).write
+     .csv(path, sep="\t", header=True, quote="", escape="", nullValue="\\N",
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+    back = sorted(tuple(r) for r in text.read_profiles_tsv(spark, path, null_value="\\N").collect())
+    assert back == sorted(rows, key=lambda r: r[0])
