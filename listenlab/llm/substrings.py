@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from listenlab.llm.storage import measured, written
-from listenlab.llm.words import WHITE_SPACE, WordHasher, mix, ngrams
+from listenlab.llm.storage import written
+from listenlab.llm.words import WHITE_SPACE, WordHasher, ngrams
 
 #: Words whose hashes are handled at once, and windows that a bucket is sized for.
 BATCH_WORDS = 400_000
@@ -165,7 +165,7 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         return pa.table({"doc_id": ids[found], "place": places[found].astype(np.int32), "windows": bits[found]})
 
     packed = ", ".join([packed, *(f"more{i} binary" for i in range(1, around))])
-    near = texts.join(measured(hits, 24 + 4 * F.size("places")), "doc_id").select("doc_id", "text", "places")
+    near = texts.join(hits, "doc_id").select("doc_id", "text", "places")
     return (near.mapInArrow(windows, packed).groupBy("bucket").applyInArrow(extend, "doc_id long, place int, windows long")
             .groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("hits")))
 
@@ -203,8 +203,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                              ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    size = 24 + 12 * F.size("hits")
-    return (docs.select("doc_id", "text").join(measured(hits, size), "doc_id", "left")
+    return (docs.select("doc_id", "text").join(hits, "doc_id", "left")
             .select("doc_id", "text", "hits.place", "hits.windows")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text binary")
             .withColumn("kept_text", F.col("kept_text").cast("string")))
