@@ -41,9 +41,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                        F.length(F.translate(text, _SPACE, "")).alias("word_chars"),
                        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).alias("n_symbols"))
     words = F.col("_parts.words")
-    runs = F.when(F.size(words) > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("run"), i.alias("at"))))
-    base = base.select("*", F.array_sort(runs).alias("_runs"))
+    runs = F.when(F.size(words) > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3),
+                                                 lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
+    base = base.select("*", runs.alias("_hashes"))
+    # Only texts in which a run occurs again are sorted to find where.
+    placed = F.sort_array(F.transform("_hashes", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+    base = base.select("*", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), placed).alias("_runs"))
     again = F.filter("_runs", lambda x, i: (x["run"] == F.get("_runs", i - 1)["run"]) | (x["run"] == F.get("_runs", i + 1)["run"]))
     covered = F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))))
     return base.select(*docs.columns, F.size(words).cast("long").alias("n_words"), F.col("word_chars").cast("long"), F.col("n_symbols").cast("long"),
