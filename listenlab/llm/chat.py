@@ -92,8 +92,8 @@ def format_conversations(conversations: DataFrame, template: Template = chat_mar
     0 that rewrites history, else NULL.
 
     Turns go by ``turn``, then role and text; repeated rows are turns of their own, and
-    rows without a turn number come last. NULL roles and texts count as empty. Texts that
-    a template changes or a later turn rewrites are left out of the mask. A conversation
+    rows without a turn number come first. NULL roles and texts count as empty. Texts that
+    a template doesn't keep in one piece or a later turn rewrites are left out of the mask. A conversation
     becomes one row, so it must fit in memory. Other columns are not read."""
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     gathered = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns"))
