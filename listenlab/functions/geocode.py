@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listenlab import schemas
 
@@ -21,7 +22,9 @@ def country_code_from_answer(response: Column | str) -> Column:
     ``country`` result without a ``country`` component all give NULL; later results are
     not tried."""
     response = F.col(response) if isinstance(response, str) else response
-    results = F.from_json(response, schemas.GEOCODER_ANSWER, {"mode": "PERMISSIVE"})
+    # Inside an object, text after the list and an object in place of it are errors too.
+    answer = T.StructType([T.StructField("results", schemas.GEOCODER_ANSWER)])
+    results = F.from_json(F.concat(F.lit('{"results": '), response, F.lit("}")), answer, {"mode": "PERMISSIVE"})["results"]
     country_result = _first_typed(results, "country")
     component = _first_typed(country_result["address_components"], "country")
     return component["short_name"]

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _WHOLE_NUMBER = r"^-?[0-9]+$"
 
-# Age ranges of the age chart: inclusive (low, high, label), the first match wins, so
-# 65 falls in "51 - 65". An open end is None.
+# Age ranges of the age chart: inclusive (low, high, label). An open end is None.
 AGE_RANGES: tuple[tuple[int | None, int | None, str], ...] = (
     (None, 20, "0 - 20"),
     (21, 30, "21 - 30"),
     (31, 40, "31 - 40"),
     (41, 50, "41 - 50"),
     (51, 65, "51 - 65"),
-    (65, None, "65+"),
+    (66, None, "65+"),
 )
 AGE_NOT_SET = "Not set"
 AGE_ERROR = "Error"
@@ -58,9 +57,12 @@ def bucket_label(value: Column, ranges: Sequence[tuple[int | None, int | None, s
 def age_bucket(age_text: Column | str,
                ranges: Sequence[tuple[int | None, int | None, str]] = AGE_RANGES) -> Column:
     """Age chart label for raw age text: ``Not set`` for NULL, ``Error`` for text that is
-    not a whole number, else the label of its range."""
+    not a whole number, else the label of its range. Numbers too long for a decimal lie
+    beyond every bound, so their sign decides."""
     raw = _col(age_text)
-    age = whole_number(raw)
+    text = strip_space(raw)
+    beyond = F.when(text.startswith("-"), F.lit(-(10**9))).otherwise(F.lit(10**9))
+    age = F.coalesce(whole_number(raw), F.when(text.rlike(_WHOLE_NUMBER), beyond))
     return (F.when(raw.isNull(), F.lit(AGE_NOT_SET))
              .when(age.isNull(), F.lit(AGE_ERROR))
              .otherwise(bucket_label(age, ranges, AGE_ERROR)))

@@ -10,7 +10,7 @@ Two readings of the ``ts`` text are used:
 
 Both are timezone-free (``date`` and ``timestamp_ntz``), so results never move with the
 session time zone. Year 0000 is treated as unreadable: it has no proleptic date that
-clients can represent.
+clients can represent. So is a time that its offset moves out of the years 0001 to 9999.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_UTC_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$"
-_NAIVE_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$"
-_OFFSET_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}$"
+_UTC_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z\z"
+_NAIVE_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"
+_OFFSET_FORM = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}\z"
 
 # Weeks are seven-day spans aligned to 1970-01-01, a Thursday.
 WEEK_DAYS = 7
@@ -56,7 +56,7 @@ def play_time(ts: Column | str) -> Column:
     shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     not_year_zero = F.substring(ts, 1, 4) != F.lit("0000")
     return (F.when(not_year_zero & (ts.rlike(_UTC_FORM) | ts.rlike(_NAIVE_FORM)), local)
-             .when(not_year_zero & ts.rlike(_OFFSET_FORM) & offset_ok, shifted))
+             .when(not_year_zero & ts.rlike(_OFFSET_FORM) & offset_ok & F.year(shifted).between(1, 9999), shifted))
 
 
 def week_start(day: Column | str) -> Column:

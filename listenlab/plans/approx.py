@@ -5,9 +5,8 @@
   ``lgConfigK=12`` gives a relative standard error of about 1.6%.
 * Quantiles of plays per listener use ``percentile_approx`` (a mergeable quantile
   summary) with rank error 1/accuracy.
-* Heavy hitters use per-partition top lists of bounded size, merged like frequent-item
-  summaries (Misra and Gries, 1982; Agarwal et al., 2012), then counted exactly for the
-  bounded candidate list.
+* Heavy hitters use a frequent-items summary of fixed size (``approx_top_k``), whose best
+  candidates are then counted exactly.
 """
 
 from __future__ import annotations
@@ -24,8 +23,9 @@ from listenlab.sources import tables
 HLL_LG_K = 12
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
-# Per-partition summary size: 2/(capacity+1) <= 0.001 of all plays bounds the miss.
-SUMMARY_CAPACITY = 2000
+# Counters of the heavy-hitter summary, and how many of its best tracks are recounted.
+TRACKED_ITEMS = 16_384
+CANDIDATES = 2_000
 TOP_K = 100
 
 
@@ -56,35 +56,17 @@ def approx_plays_per_user_quantiles(plays: DataFrame, quantiles: Sequence[float]
     return summary.select(F.inline(rows)).select("quantile", F.col("plays").cast("long"))
 
 
-def _local_top_tracks(capacity: int):
-    """Per partition: the ``capacity`` most frequent track ids with their local counts."""
-    import pandas as pd
+def approx_top_tracks(plays: DataFrame, k: int = TOP_K, candidates: int = CANDIDATES,
+                      tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The k most played tracks among the candidates of a bounded summary, counted exactly.
 
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["track_id"].value_counts(), fill_value=0)
-        top = counts.nlargest(capacity)
-        yield pd.DataFrame({"track_id": top.index.astype(str), "n": top.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def approx_top_tracks(plays: DataFrame, k: int = TOP_K, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """The k most played tracks from bounded per-partition summaries, counted exactly.
-
-    Each partition keeps its ``capacity`` most frequent tracks (a track left out has at
-    most N_p/(capacity+1) plays there), so at most ``capacity`` rows per partition are
-    shuffled. Summed, they underestimate each count by at most N/(capacity+1); the
-    ``capacity`` best sums therefore hold every track with more than
-    2N/(capacity+1) plays, and at least k tracks whenever the log has k. Those
-    candidates are counted exactly through a broadcast semi-join, whose build side is
-    bounded by ``capacity`` rows whatever the data size."""
+    The summary keeps ``tracked`` counters whatever the number of tracks, and misses a
+    count by at most 3.5 / ``tracked`` of all plays. Its best ``candidates`` are counted
+    exactly through a broadcast semi-join, whose build side has as many rows at most."""
     rows = not_null(plays, "track_id").select("track_id")
-    partial = rows.mapInPandas(_local_top_tracks(capacity), "track_id string, n long")
-    merged = partial.groupBy("track_id").agg(F.sum("n").alias("n"))
-    candidates = top_k(merged, [F.col("n").desc(), F.col("track_id").asc()], capacity).select("track_id")
-    exact = count_rows(rows.join(F.broadcast(candidates), "track_id", "left_semi"), "track_id", "plays_est")
+    best = (rows.agg(F.expr(f"approx_top_k(track_id, {candidates}, {tracked})").alias("top"))
+            .select(F.explode("top.item").alias("track_id")))
+    exact = count_rows(rows.join(F.broadcast(best), "track_id", "left_semi"), "track_id", "plays_est")
     order = [F.col("plays_est").desc(), F.col("track_id").asc()]
     ranked = top_k(exact, order, k)
     # Numbering k rows in one task.

@@ -74,7 +74,8 @@ def _resolve_by_names(counts: DataFrame, country_names: DataFrame) -> DataFrame:
 
 def _resolve_by_geocoder(counts: DataFrame, responses: DataFrame) -> DataFrame:
     codes = geocode_country_codes(responses).withColumnRenamed("country_name", "country")
-    return attach_bounded(counts, codes, "country", "left")
+    # The answers grow with the texts that people type, so Spark measures them first.
+    return counts.join(codes, "country", "left")
 
 
 def map_table(counts: DataFrame, value: str, world: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -148,11 +149,12 @@ def plays_by_country_report(spark: SparkSession, tables_dir: str, out_path: str
 
 
 def country_count_lines_report(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Users per country as quoted lines, written as a folder of text parts."""
+    """Users per country as quoted lines, written as a folder of text parts. A country text with a
+    line break is one row here and two lines there."""
     path = out_path or fresh_path(spark, "country_count_lines")
-    lines = country_count_lines(users_by_country(tables.read_profiles(spark, tables_dir)))
+    lines = sinks.write_and_reload(country_count_lines(users_by_country(tables.read_profiles(spark, tables_dir))), f"{path}_table")
     sinks.write_text(lines, F.col("line"), path)
-    return sinks.text_lines(spark, path)
+    return lines
 
 
 def country_to_alpha2_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,24 @@ def parse_listen_lines(lines: DataFrame) -> DataFrame:
     return parsed_lines(classify_lines(lines))
 
 
+def late_deliveries(lines: DataFrame, drops: DataFrame, days: int = 7) -> DataFrame:
+    """Per delivered file: its plays, those without a valid day, and those dated more than
+    ``days`` days before the delivery.
+
+    Files that are only noted in ``drops`` have zeros; for files that are not, the day of
+    delivery and the late plays are NULL. Plays are counted per file and day before they
+    meet the deliveries, so a large file is a few rows there."""
+    counts = (classify_lines(lines).select("source", (F.col("outcome") == ACCEPTED).cast("long").alias("play"), play_day("ts").alias("day"))
+              .groupBy("source", "day").agg(F.sum("play").alias("n")))
+    noted = drops.select("source", F.to_date("delivered_at").alias("drop_day"))
+    dated = noted.join(counts, "source", "full")
+    late = F.coalesce(F.sum(F.when(F.col("day") < F.date_sub("drop_day", days), F.col("n"))), F.lit(0))
+    return (dated.groupBy("source", "drop_day")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("plays"), F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n"))), F.lit(0)).alias("undated_plays"),
+                 late.alias("late"))
+            .select("source", "drop_day", "plays", "undated_plays", F.when(F.col("drop_day").isNotNull(), F.col("late")).alias("late_plays")))
+
+
 # Repeated deliveries -------------------------------------------------------------------
 
 def dedupe_listens(plays: DataFrame) -> DataFrame:
@@ -178,8 +196,9 @@ def merge_listen_drops(spark: SparkSession, lines: DataFrame, log_path: str, run
 # Runners --------------------------------------------------------------------------------
 
 def _write_split(df: DataFrame, path: str) -> DataFrame:
+    """With the schema given, so that a table without rows can be read back."""
     df.write.partitionBy("outcome").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def load_listens_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -196,6 +215,11 @@ def parse_listen_lines_job(spark: SparkSession, tables_dir: str, out_path: str |
     return parsed_lines(_write_split(classify_lines(tables.read_listen_lines(spark, tables_dir)), path))
 
 
+def late_deliveries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`late_deliveries` over the tables in ``tables_dir``."""
+    return late_deliveries(tables.read_listen_lines(spark, tables_dir), tables.read_table(spark, tables_dir, "drops"))
+
+
 def dedupe_listens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`dedupe_listens` over the tables in ``tables_dir``."""
     return dedupe_listens(tables.read_listens(spark, tables_dir))
@@ -208,6 +232,15 @@ def duplicate_listens_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named after the tables) -------------------------------
 
+LATE_DELIVERIES_SQL = """
+WITH bodies AS (SELECT source, CASE WHEN line LIKE '%' || chr(13) THEN left(line, -1) ELSE line END AS line FROM listen_lines),
+plays AS (SELECT source, len(string_split(line, chr(9))) = 6 AS play, try_cast(CASE WHEN regexp_full_match(left(string_split(line, chr(9))[2], 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND left(string_split(line, chr(9))[2], 4) <> '0000' THEN left(string_split(line, chr(9))[2], 10) END AS DATE) AS day FROM bodies)
+SELECT coalesce(d.source, p.source) AS source, d.delivered_at::DATE AS drop_day, count(*) FILTER (play) AS plays, count(*) FILTER (play AND day IS NULL) AS undated_plays,
+  CASE WHEN d.delivered_at IS NOT NULL THEN count(*) FILTER (play AND day < d.delivered_at::DATE - 7) END AS late_plays
+FROM drops d FULL JOIN plays p ON d.source = p.source GROUP BY 1, 2, d.delivered_at
+"""
+
 DEDUPE_LISTENS_SQL = "SELECT DISTINCT user_id, ts, artist_id, artist_name, track_id, track_name FROM listens"
 
 DUPLICATE_LISTENS_SQL = """

@@ -56,9 +56,9 @@ def _artist_labels(plays: DataFrame) -> DataFrame:
 
 
 def weekly_top_tracks(plays: DataFrame) -> DataFrame:
-    """Each week's most played track or tracks (ties kept), with names."""
+    """Each week's most played track or tracks (ties kept), with names, in week order."""
     leaders = leaders_with_ties(weekly_track_counts(plays), "week_start", "plays")
-    return leaders.join(_track_labels(plays), "track_id").select(*WEEKLY_TRACK_COLUMNS)
+    return leaders.join(_track_labels(plays), "track_id").select(*WEEKLY_TRACK_COLUMNS).orderBy("week_start", "track_id")
 
 
 def _hits(leaders: DataFrame, factor: float) -> DataFrame:

@@ -6,7 +6,7 @@ inferred. Quoting is off for tab-separated files: a field opening with an unbala
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,9 +57,29 @@ def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
+def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup file of alpha-2 and alpha-3 codes: ``pos`` (place in the file from 1),
+    ``iso_a2`` and ``iso_a3``, found by the header names ``Alpha-2 code`` and
+    ``Alpha-3 code``.
+
+    Values are quoted and padded after the comma; ``NA`` is a code and empty text stays
+    empty. A list of a few hundred codes is one file, which one task reads in order."""
+    rows = spark.read.csv(path, header=True, escape='"', nullValue="\u0000", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    in_file = Window.orderBy(F.monotonically_increasing_id())
+    return rows.select(F.row_number().over(in_file).alias("pos"), F.col("Alpha-2 code").alias("iso_a2"), F.col("Alpha-3 code").alias("iso_a3"))
+
+
+def read_plain_counts(spark: SparkSession, path: str, name_col: str = "age_bucket", count_col: str = "users") -> DataFrame:
+    """Headerless ``name,count`` lines as a typed table; the name runs to the last comma.
+    Lines of any other shape give NULLs."""
+    pair = r"(?s)^(.*),(-?[0-9]+)\r?\z"
+    line = F.when(F.col("value").rlike(pair), F.col("value"))
+    return spark.read.text(path).select(F.regexp_extract(line, pair, 1).alias(name_col), F.regexp_extract(line, pair, 2).try_cast("long").alias(count_col))
+
+
 # '"<name>", "<count>"': the name runs to the last '", "' of the line, so commas and
 # quotes inside it stay part of it.
-_PADDED_PAIR = r'^"(.*)", *"(-?[0-9]+)"\r?$'
+_PADDED_PAIR = r'(?s)^"(.*)", *"(-?[0-9]+)"\r?\z'
 
 
 def parse_padded_counts(lines: DataFrame, line_col: str = "line",
