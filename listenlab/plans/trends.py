@@ -18,6 +18,7 @@ from listenlab.plans.ingest import PLAY_TIME_SQL, with_play_time
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             one_leader_per_group, top_n_per_group)
 from listenlab.session import fresh_path
+from listenlab.operators.joins import attach_bounded
 from listenlab.sources import sinks, tables
 
 HIT_FACTOR = 1.5
@@ -55,6 +56,13 @@ def _artist_labels(plays: DataFrame) -> DataFrame:
     return one_label_per_key(not_null(plays, "artist_id"), "artist_id", "artist_name")
 
 
+def _named(listed: DataFrame, plays: DataFrame, key: str, labels: str | list[str]) -> DataFrame:
+    """``listed`` with names from the log. The calendar bounds its rows, so the log is cut
+    to its ids by a broadcast before names are collected."""
+    rows = not_null(plays, key).join(F.broadcast(listed.select(key).distinct()), key, "left_semi")
+    return attach_bounded(one_label_per_key(rows, key, labels), listed, key)
+
+
 def weekly_top_tracks(plays: DataFrame) -> DataFrame:
     """Each week's most played track or tracks (ties kept), with names, in week order."""
     leaders = leaders_with_ties(weekly_track_counts(plays), "week_start", "plays")
@@ -72,7 +80,7 @@ def weekly_hits(plays: DataFrame, factor: float = HIT_FACTOR) -> DataFrame:
     """Weeks whose leader (smallest track id among ties) was played at least ``factor``
     times as often as the previous week's leader; the first week never qualifies."""
     leaders = one_leader_per_group(weekly_track_counts(plays), "week_start", "plays", "track_id")
-    return _hits(leaders, factor).join(_track_labels(plays), "track_id").select(*WEEKLY_TRACK_COLUMNS)
+    return _named(_hits(leaders, factor), plays, "track_id", ["track_name", "artist_name"]).select(*WEEKLY_TRACK_COLUMNS)
 
 
 def weekly_top_artists(plays: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def weekly_top_artists(plays: DataFrame) -> DataFrame:
 def artist_weekly_hits(plays: DataFrame, factor: float = HIT_FACTOR) -> DataFrame:
     """Weeks whose leading artist (smallest id among ties) jumped by ``factor``."""
     leaders = one_leader_per_group(weekly_counts(plays, "artist_id"), "week_start", "plays", "artist_id")
-    return _hits(leaders, factor).join(_artist_labels(plays), "artist_id").select(
+    return _named(_hits(leaders, factor), plays, "artist_id", "artist_name").select(
         "week_start", "week_end", "artist_id", "plays", "artist_name")
 
 
@@ -108,7 +116,7 @@ def monthly_top_artists(plays: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     rows = not_null(with_day(plays), "artist_id").select(month_start("day").alias("month"), "artist_id")
     ranked = top_n_per_group(count_rows(rows, ["month", "artist_id"]), "month",
                              [F.col("plays").desc(), F.col("artist_id").asc()], size, "rank")
-    return ranked.join(_artist_labels(plays), "artist_id").select("month", "rank", "artist_id", "plays",
+    return _named(ranked, plays, "artist_id", "artist_name").select("month", "rank", "artist_id", "plays",
                                                                   "artist_name")
 
 
