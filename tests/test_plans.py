@@ -76,8 +76,8 @@ def test_top_n_per_group_is_cut_before_the_shuffle(logs):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_only_the_heavy_hitter_summary_runs_python(logs):
-    assert "MapInPandas" in _plan(approx.approx_top_tracks(logs[0]))
+def test_the_heavy_hitter_summary_runs_no_python(logs):
+    assert not any(word in _plan(approx.approx_top_tracks(logs[0])) for word in ("Python", "Pandas", "Arrow"))
 
 
 def test_time_parses_run_once_per_row(logs):
