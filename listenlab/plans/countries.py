@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.geocode import country_code_from_answer
 from listenlab.functions.text import country_key, quoted_pair_line
-from listenlab.operators.aggregates import count_rows, not_null
+from listenlab.operators.aggregates import count_rows, not_null, top_n_per_group
 from listenlab.operators.joins import attach_bounded, with_profiles
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
@@ -124,6 +124,33 @@ def unmatched_countries(profiles: DataFrame, country_names: DataFrame, country_c
     return checked.select("country", "users", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def signature_artists(plays: DataFrame, profiles: DataFrame, country_names: DataFrame, country_codes: DataFrame,
+                      world: DataFrame, n: int = 10) -> DataFrame:
+    """Each map country's ``n`` artists with the most listeners beyond what the artist's
+    popularity everywhere predicts.
+
+    Listeners are distinct user ids with plays and a profile that reaches a map country;
+    several profiles can place one in several countries. ``expected`` is the country's
+    share of all listeners times the artist's listeners. Only artists above it are listed,
+    ties by id. Plays are cut to distinct (listener, artist) pairs before any join."""
+    heard = not_null(plays, "user_id").select("user_id", "artist_id").distinct()
+    codes = attach_bounded(_resolve_by_names(profiles.where(F.col("id").isNotNull()), country_names), alpha2_to_alpha3(country_codes), "iso_a2")
+    places = attach_bounded(codes, world.select("iso_a3"), "iso_a3").select(F.col("id").alias("user_id"), "iso_a3").distinct()
+    placed = places.join(heard.select("user_id").distinct(), "user_id", "left_semi")
+    listeners = placed.select("user_id").distinct()
+
+    pairs = heard.where(F.col("artist_id").isNotNull())
+    by_artist = pairs.join(listeners, "user_id", "left_semi").groupBy("artist_id").agg(F.count(F.lit(1)).alias("_artist"))
+    both = pairs.join(placed, "user_id").groupBy("iso_a3", "artist_id").agg(F.count(F.lit(1)).alias("listeners"))
+    by_country = placed.groupBy("iso_a3").agg(F.count(F.lit(1)).alias("_country"))
+    # One number, so the comparison below stays in whole numbers.
+    total = listeners.count()
+    surplus = F.col("listeners") * F.lit(total) - F.col("_country") * F.col("_artist")
+    ranked = top_n_per_group(attach_bounded(both.join(by_artist, "artist_id"), by_country, "iso_a3").withColumn("_surplus", surplus)
+                             .where(F.col("_surplus") > 0), "iso_a3", [F.col("_surplus").desc(), F.col("artist_id").asc()], n)
+    return ranked.select("iso_a3", "rank", "artist_id", "listeners", (F.col("_country") * F.col("_artist") / F.lit(total)).alias("expected"))
+
+
 # Runners --------------------------------------------------------------------------------
 
 def _counts_with_lines(spark: SparkSession, name: str, counts: DataFrame, count_col: str,
@@ -185,6 +212,12 @@ def plays_map_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            tables.read_country_codes(spark, tables_dir), tables.read_world(spark, tables_dir))
 
 
+def signature_artists_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`signature_artists` over the tables in ``tables_dir``."""
+    return signature_artists(tables.read_listens(spark, tables_dir), tables.read_profiles(spark, tables_dir), tables.read_country_names(spark, tables_dir),
+                             tables.read_country_codes(spark, tables_dir), tables.read_world(spark, tables_dir))
+
+
 def users_map_table_geocoded_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per map country, resolved through the stored geocoder answers, zero-filled."""
     return users_map_table_geocoded(tables.read_profiles(spark, tables_dir),
@@ -254,6 +287,22 @@ USERS_MAP_TABLE_SQL = _MAP_SQL.format(name_key=_NAME_KEY.format(c="country_name"
 PLAYS_MAP_TABLE_SQL = _MAP_SQL.format(name_key=_NAME_KEY.format(c="country_name"), counts=_PLAY_COUNTS,
                                       country_key=_NAME_KEY.format(c="counts.country"), value="plays")
 
+SIGNATURE_ARTISTS_SQL = f"""
+WITH names AS (SELECT {_NAME_KEY.format(c="country_name")} AS k, min(iso_a2) AS iso_a2 FROM country_names GROUP BY 1),
+     a3 AS (SELECT iso_a2, arg_min(iso_a3, pos) AS iso_a3 FROM country_codes GROUP BY iso_a2),
+     u AS (SELECT DISTINCT p.id AS user_id, w.iso_a3 FROM profiles p JOIN names ON names.k = {_NAME_KEY.format(c="p.country")}
+           JOIN a3 ON a3.iso_a2 = names.iso_a2 JOIN world w ON w.iso_a3 = a3.iso_a3 WHERE p.id IN (SELECT user_id FROM listens)),
+     h AS (SELECT DISTINCT user_id, artist_id FROM listens WHERE artist_id IS NOT NULL AND user_id IN (SELECT user_id FROM u)),
+     t AS (SELECT count(DISTINCT user_id) AS n FROM u),
+     c AS (SELECT iso_a3, count(*) AS n FROM u GROUP BY 1),
+     a AS (SELECT artist_id, count(*) AS n FROM h GROUP BY 1),
+     b AS (SELECT iso_a3, artist_id, count(*) AS n FROM h JOIN u USING (user_id) GROUP BY ALL),
+     r AS (SELECT iso_a3, artist_id, b.n AS listeners, c.n * a.n / t.n AS expected,
+                  row_number() OVER (PARTITION BY iso_a3 ORDER BY b.n * t.n - c.n * a.n DESC, artist_id) AS rank
+           FROM b JOIN c USING (iso_a3) JOIN a USING (artist_id), t WHERE b.n * t.n > c.n * a.n)
+SELECT iso_a3, rank, artist_id, listeners, expected FROM r WHERE rank <= 10
+"""
+
 UNMATCHED_COUNTRIES_SQL = f"""
 WITH names AS (SELECT {_NAME_KEY.format(c="country_name")} AS k, min(iso_a2) AS iso_a2 FROM country_names GROUP BY 1),
      a3 AS (SELECT iso_a2, arg_min(iso_a3, pos) AS iso_a3 FROM country_codes GROUP BY iso_a2),

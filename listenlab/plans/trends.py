@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.time import iso_weekday, month_start, play_day, week_end, week_start
-from listenlab.plans.ingest import PLAY_TIME_SQL, with_play_time
+from listenlab.plans.ingest import MERGE_LISTEN_DROPS_SQL, PLAY_TIME_SQL, new_rows_of_drop, parse_listen_lines, with_play_time
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             one_leader_per_group, top_n_per_group)
 from listenlab.session import fresh_path
@@ -83,6 +83,27 @@ def weekly_hits(plays: DataFrame, factor: float = HIT_FACTOR) -> DataFrame:
     return _named(_hits(leaders, factor), plays, "track_id", ["track_name", "artist_name"]).select(*WEEKLY_TRACK_COLUMNS)
 
 
+def weekly_leader_revisions(plays: DataFrame, lines: DataFrame) -> DataFrame:
+    """Weeks whose most played track changes once newly delivered lines are merged: the
+    old and the new leader with their counts (no old one where the week had no plays).
+
+    Lines that the log already holds add nothing. The new lines are counted on their own
+    and added to the log's counts, so the log is counted once."""
+    added = new_rows_of_drop(parse_listen_lines(lines), plays)
+    keys = ["week_start", "track_id"]
+    before = weekly_track_counts(plays).select(*keys, "plays")
+    after = (before.unionByName(weekly_track_counts(added).select(*keys, "plays"))
+             .groupBy(*keys).agg(F.sum("plays").alias("plays")))
+
+    def leaders(counts: DataFrame, name: str) -> DataFrame:
+        return one_leader_per_group(counts, "week_start", "plays", "track_id").select(
+            "week_start", F.col("track_id").alias(f"{name}_track_id"), F.col("plays").alias(f"{name}_plays"))
+
+    revised = leaders(after, "new").join(leaders(before, "old"), "week_start", "left")
+    return (revised.where(~F.col("new_track_id").eqNullSafe(F.col("old_track_id")))
+            .select("week_start", "old_track_id", "old_plays", "new_track_id", "new_plays"))
+
+
 def weekly_top_artists(plays: DataFrame) -> DataFrame:
     """Each week's most played artist or artists (ties kept), with a name."""
     leaders = leaders_with_ties(weekly_counts(plays, "artist_id"), "week_start", "plays")
@@ -168,6 +189,11 @@ def weekly_hits_report(spark: SparkSession, tables_dir: str, out_path: str | Non
     return sinks.read_csv_exact(spark, path, hits.schema, header=True)
 
 
+def weekly_leader_revisions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_leader_revisions` over the tables in ``tables_dir``."""
+    return weekly_leader_revisions(_listens(spark, tables_dir), tables.read_listen_lines(spark, tables_dir))
+
+
 def weekly_top_artists_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`weekly_top_artists` over the tables in ``tables_dir``."""
     return weekly_top_artists(_listens(spark, tables_dir))
@@ -293,3 +319,13 @@ MONTHLY_ACTIVE_LISTENERS_SQL = f"""
 SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS plays, count(DISTINCT user_id) AS listeners
 FROM {_DAYS} WHERE day IS NOT NULL GROUP BY 1
 """
+
+_LEADERS = "SELECT week_start, arg_min(track_id, (-plays, track_id)) AS track_id, max(plays) AS plays FROM {counts} GROUP BY week_start"
+
+WEEKLY_LEADER_REVISIONS_SQL = f"""
+WITH added AS ({MERGE_LISTEN_DROPS_SQL}),
+     old AS ({_LEADERS.format(counts=_WEEKLY_TRACKS)}),
+     new AS ({_LEADERS.format(counts=_WEEKLY_TRACKS.replace("FROM listens", "FROM (SELECT ts, track_id FROM listens UNION ALL SELECT ts, track_id FROM added)"))})
+SELECT week_start, old.track_id, old.plays, new.track_id, new.plays
+FROM new LEFT JOIN old USING (week_start) WHERE old.track_id IS DISTINCT FROM new.track_id
+"""

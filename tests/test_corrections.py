@@ -14,7 +14,7 @@ from listenlab import schemas
 from listenlab.functions.geocode import country_code_from_answer
 from listenlab.functions.text import age_bucket
 from listenlab.functions.time import play_time
-from listenlab.plans import approx, ingest, profiles, recommend, trends
+from listenlab.plans import approx, countries, ingest, profiles, recommend, trends
 from listenlab.sources import text
 from listenlab.streaming import jobs, publish
 from tests.conftest import as_multiset
@@ -141,3 +141,13 @@ def test_lookup_files_and_plain_counts(spark):
 def test_late_deliveries(spark, tables_dir, duck):
     got = ingest.late_deliveries_report(spark, tables_dir).collect()
     assert as_multiset(got) == as_multiset(duck.sql(ingest.LATE_DELIVERIES_SQL).fetchall()) and sum(r.late_plays or 0 for r in got) > 0
+
+
+def test_leader_revisions(spark, tables_dir, duck):
+    got = trends.weekly_leader_revisions_report(spark, tables_dir).collect()
+    assert as_multiset(got) == as_multiset(duck.sql(trends.WEEKLY_LEADER_REVISIONS_SQL).fetchall()) and got
+
+
+def test_signature_artists(spark, tables_dir, duck):
+    got = countries.signature_artists_report(spark, tables_dir).collect()
+    assert as_multiset(got) == as_multiset(duck.sql(countries.SIGNATURE_ARTISTS_SQL).fetchall()) and got
