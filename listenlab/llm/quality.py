@@ -109,8 +109,8 @@ def _core(rows: DataFrame, keys: list[str]) -> DataFrame:
 def normal_ranges(vectors: DataFrame) -> DataFrame:
     """The minimum-covariance-determinant estimate of each ``stratum`` of ``vectors``.
 
-    Two starts, the documents nearest to the median by spread and those nearest by rank
-    of word length and symbols alone, are concentrated step by step: estimate, keep the
+    Two starts, the documents nearest to the median in all statistics and those nearest in
+    word length and symbols alone, are concentrated step by step: estimate, keep the
     nearest ones, repeat. The smaller determinant wins."""
     keys = ["stratum", "start"]
     middle = vectors.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"m{i}") for i, x in enumerate(STATISTICS)))
