@@ -17,7 +17,7 @@ from listenlab.functions.time import play_day, signup_date
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             top_n_per_group)
 from listenlab.operators.joins import with_profiles
-from listenlab.operators.sessions import sessionize
+from listenlab.operators.sessions import epoch_seconds, sessionize
 from listenlab.plans.ingest import PLAY_TIME_SQL, load_listens
 from listenlab.sources import tables
 
@@ -107,7 +107,7 @@ def session_length_histogram(plays: DataFrame, bucket_minutes: int = SESSION_BUC
     """Sessions and their plays per duration bucket: ``duration_minutes`` is the bucket's
     lower bound (0 for sessions shorter than ``bucket_minutes``), with no upper cap."""
     sessions = listening_sessions(plays)
-    seconds = F.expr("timestampdiff(SECOND, session_start, session_end)")
+    seconds = epoch_seconds("session_end") - epoch_seconds("session_start")
     bucket = (F.floor(seconds / F.lit(60 * bucket_minutes)) * F.lit(bucket_minutes)).cast("int")
     return sessions.groupBy(bucket.alias("duration_minutes")).agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("plays").cast("long").alias("plays"))
