@@ -7,6 +7,8 @@ other folder."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,13 +165,19 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     keyed = parsed.withColumn(LOG_PARTITION, log_month())
     if LOG_PARTITION not in log.columns:
         log = log.withColumn(LOG_PARTITION, log_month())
-    # Distinct log rows: copies of one play are combined map-side instead of all landing
-    # on one task of the anti join, whose right side cannot be split.
-    known = log.select(LOG_PARTITION, *schemas.PLAY_COLUMNS).distinct()
-    cond = keyed[LOG_PARTITION] == known[LOG_PARTITION]
-    for c in schemas.PLAY_COLUMNS:
-        cond = cond & keyed[c].eqNullSafe(known[c])
-    unseen = keyed.join(known, cond, "left_anti")
+    columns = [LOG_PARTITION, *schemas.PLAY_COLUMNS]
+
+    def equal(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(Column.__and__, (left[c].eqNullSafe(right[c]) for c in schemas.PLAY_COLUMNS),
+                      left[LOG_PARTITION] == right[LOG_PARTITION])
+
+    # The log is first cut to rows that the drop holds, and only those are made distinct:
+    # copies of one play must not all land on one task of the anti join, whose right side
+    # cannot be split.
+    wanted = keyed.select(*(F.col(c).alias(c) for c in columns)).distinct()
+    known = log.select(*columns).join(wanted, equal(log, wanted), "left_semi").distinct()
+    known = known.select(*(F.col(c).alias(c) for c in columns))
+    unseen = keyed.join(known, equal(keyed, known), "left_anti")
     first = unseen.groupBy(*schemas.PLAY_COLUMNS).agg(
         F.min(F.struct("source", "line_no")).alias("_first"))
     return first.select(F.col("_first.source").alias("source"), F.col("_first.line_no").alias("line_no"),
