@@ -67,8 +67,8 @@ def _exact(words: bytes, notices: tuple[Notice, ...]) -> list[tuple[str, int, in
 
 
 def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
-    """Matches with edits: around each piece, the best one in the stretch of text that a
-    notice with that piece can cover."""
+    """Matches with at most the notice's edits, or none: around each piece, the best one in
+    the stretch of text that a notice with that piece can cover."""
     found = set()
     for notice, pieces, pattern in patterns:
         length = len(notice.text)
@@ -79,7 +79,7 @@ def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
                 low = words.rfind(b" ", 0, max(0, at - place - notice.edits) + 1) + 1
                 high = words.find(b" ", at - place + length + notice.edits)
                 part = words[low : high if high >= 0 else len(words)].decode("utf-8", "replace")
-                if (match := pattern.search(part)) and sum(match.fuzzy_counts):
+                if match := pattern.search(part):
                     first = words.count(b" ", 0, low) - 1 + part.count(" ", 0, match.start())
                     found.add((notice.label, first, first + match[0].strip().count(" "), sum(match.fuzzy_counts)))
                 at = words.find(piece, at + 1)
@@ -88,30 +88,38 @@ def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
 
 def find_notices(text: str | None, phrases: tuple[Notice, ...] = PHRASES, patterns: list | None = None) -> tuple[int, list[tuple[str, int, int, int]]]:
     """The number of words of a text, and ``(label, first word, last word, edits)`` of
-    every notice in it; words count from 0. Exact places come first.
+    every notice in it; words count from 0. Places of ``phrases`` come first.
 
     Case, punctuation and line breaks don't matter. A place that a phrase matches exactly
-    isn't reported again with edits. NULL and empty texts have no words."""
+    isn't reported again. NULL and empty texts have no words."""
+    n, exact, near = _find(text, phrases, _patterns(FUZZY) if patterns is None else patterns)
+    return n, exact + near
+
+
+def _find(text: str | None, phrases: tuple[Notice, ...], patterns: list) -> tuple[int, list[tuple[str, int, int, int]], list[tuple[str, int, int, int]]]:
+    """``find_notices`` with the places of phrases and all others apart."""
     raw = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
     words = b" " + b" ".join(raw) + b" "
     exact = _exact(words, phrases)
     taken = [(label, first, last) for label, first, last, _ in exact]
-    near = [n for n in _near(words, _patterns(FUZZY) if patterns is None else patterns)
+    near = [n for n in _near(words, patterns)
             if not any(n[0] == label and first <= n[2] and n[1] <= last for label, first, last in taken)]
-    return len(raw), exact + near
+    return len(raw), exact, near
 
 
 def notices(text: Column | str) -> Column:
     """``find_notices`` of a column: ``n_words`` and ``found``, an array of ``label``,
-    ``first_word``, ``last_word``, ``edits``, and ``start`` and ``end`` in the text's
-    characters, end exclusive."""
-    @F.pandas_udf("n_words long, found array<struct<label: string, first_word: long, last_word: long, edits: int, start: long, end: long>>")
+    ``first_word``, ``last_word``, ``edits``, ``start`` and ``end`` in the text's
+    characters, end exclusive, and ``phrase``, whether it is a place of ``PHRASES``."""
+    @F.pandas_udf("n_words long, found array<struct<label: string, first_word: long, last_word: long, edits: int, start: long, end: long, phrase: boolean>>")
     def of(texts: pd.Series) -> pd.DataFrame:
         patterns, rows = _patterns(FUZZY), []
         for text in texts:
-            n, found = find_notices(text, PHRASES, patterns)
+            n, exact, near = _find(text, PHRASES, patterns)
+            found = exact + near
             spans = [m.span() for m in _WORD.finditer(text)] if found else []
-            rows.append((n, [{"label": label, "first_word": a, "last_word": b, "edits": e, "start": spans[a][0], "end": spans[b][1]} for label, a, b, e in found]))
+            rows.append((n, [{"label": label, "first_word": a, "last_word": b, "edits": e, "start": spans[a][0], "end": spans[b][1], "phrase": i < len(exact)}
+                             for i, (label, a, b, e) in enumerate(found)]))
         return pd.DataFrame(rows, columns=["n_words", "found"])
 
     return of(text)

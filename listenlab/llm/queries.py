@@ -36,14 +36,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence notices of every document: exact places, labels, and the best match's share
+    """Licence notices of every document: places of the base phrases, labels, and the best match's share
     of unedited characters as ``score``; ``spans`` are in the text's characters."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", licenses.notices("text").alias("n")).select("doc_id", "n.*")
-    exact = F.filter("found", lambda f: f["edits"] == 0)
-    labels = [F.array_join(F.array_sort(F.array_distinct(found["label"])), ",") for found in (exact, F.col("found"))]
+    base = F.filter("found", lambda f: f["phrase"])
+    labels = [F.array_join(F.array_sort(F.array_distinct(found["label"])), ",") for found in (base, F.col("found"))]
     quality_of = F.transform("found", lambda f: F.greatest(F.lit(0.0), 1 - f["edits"] / F.greatest(f["end"] - f["start"], F.lit(1))))
-    return docs.select("doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(exact["first_word"]).alias("first_word"),
-                       F.array_max(exact["first_word"]).alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
+    return docs.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["first_word"]).alias("first_word"),
+                       F.array_max(base["first_word"]).alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
                        F.coalesce(F.array_max(quality_of), F.lit(0.0)).alias("score"),
                        F.array_join(F.transform("found", lambda f: F.concat_ws(":", f["label"], f["start"], f["end"], f["edits"])), ",").alias("spans"))
 
