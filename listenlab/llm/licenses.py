@@ -20,11 +20,13 @@ _WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice in words separated by one space, and the edits it may have."""
+    """A notice in words separated by one space, and the edits it may have after ``start``,
+    which must be as it is."""
 
     label: str
     text: str
     edits: int = 0
+    start: str = ""
 
     def pieces(self) -> list[tuple[int, bytes]]:
         """``edits + 1`` pieces of about equal length, with their places."""
@@ -36,12 +38,13 @@ class Notice:
 PHRASES = (Notice("gpl", "gnu general public license"), Notice("apache", "apache license"), Notice("cc-by", "cc by"), Notice("mit", "mit license"))
 
 #: Notices that are searched with edits. Short ones get few, so that ordinary words near
-#: "license" don't match.
+#: "license" don't match; "mit" alone gets none, or "permit license" would be near.
 FUZZY = (
     Notice("gpl", "gnu general public license", 3),
     Notice("lgpl", "gnu lesser general public license", 3),
     Notice("agpl", "gnu affero general public license", 3),
     Notice("apache", "apache license", 1),
+    Notice("mit", "mit license", 1, start="mit "),
     Notice("mit", "under the mit license", 1),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 5),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
@@ -51,7 +54,11 @@ FUZZY = (
 
 
 def _patterns(notices: tuple[Notice, ...]) -> list[tuple[Notice, list[tuple[int, bytes]], regex.Pattern]]:
-    return [(n, n.pieces(), regex.compile(rf"(?b)(?<!\S)(?:{regex.escape(n.text, literal_spaces=True)}){{e<={n.edits}}}(?!\S)")) for n in notices]
+    def pattern(n: Notice) -> regex.Pattern:
+        rest = regex.escape(n.text.removeprefix(n.start), literal_spaces=True)
+        return regex.compile(rf"(?b)(?<!\S){n.start}(?:{rest}){{e<={n.edits}}}(?!\S)")
+
+    return [(n, n.pieces(), pattern(n)) for n in notices]
 
 
 def _exact(words: bytes, notices: tuple[Notice, ...]) -> list[tuple[str, int, int, int]]:
@@ -83,7 +90,13 @@ def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
                     first = words.count(b" ", 0, low) - 1 + part.count(" ", 0, match.start())
                     found.add((notice.label, first, first + match[0].strip().count(" "), sum(match.fuzzy_counts)))
                 at = words.find(piece, at + 1)
-    return sorted(found, key=lambda f: f[1:])
+    # A notice within a longer one of its label is the same place.
+    kept, reach = [], {}
+    for label, first, last, edits in sorted(found, key=lambda f: (f[1], -f[2], f[3])):
+        if last > reach.get(label, -1):
+            kept.append((label, first, last, edits))
+            reach[label] = last
+    return sorted(kept, key=lambda f: f[1:])
 
 
 def find_notices(text: str | None, phrases: tuple[Notice, ...] = PHRASES, patterns: list | None = None) -> tuple[int, list[tuple[str, int, int, int]]]:
