@@ -1,9 +1,10 @@
 """Rejects documents whose text statistics are outliers for their language and source.
 
 The normal range of each language and source is a minimum-covariance-determinant
-estimate: the mean and covariance of the three quarters of its documents whose covariance
-has the smallest determinant. Junk doesn't widen that range, however much of it there is
-up to a quarter. A document is rejected by its Mahalanobis distance from the mean.
+estimate: the mean and covariance of the half of its texts whose covariance has the
+smallest determinant, refined by all texts that lie near it. Junk doesn't widen that range, however much of it there is up to
+half. Equal texts count once, so copies don't narrow it either. A document is rejected by
+its Mahalanobis distance from the mean.
 
 Only aggregates meet the data: each step reads the written statistics and gives one small
 row for each group.
@@ -22,9 +23,10 @@ from listenlab.llm.storage import written
 STATISTICS = ("log_words", "log_word_length", "symbol_share", "repeat_share")
 LEAST_SPREAD = (0.25, 0.05, 0.05, 0.08)
 
-CORE = 0.75  # share of a group's documents that the estimate rests on
+CORE = 0.5  # share of a group's texts that the estimate rests on
+NORMAL = 0.975  # share of normal texts within the distance that the final estimate takes in
 STEPS = 3  # concentration steps from each start
-MIN_GROUP = 60  # documents from which on a group has an estimate of its own
+MIN_GROUP = 60  # different texts from which on a group has an estimate of its own
 
 _SPACE = " \t\n\x0b\f\r"
 
@@ -73,15 +75,18 @@ def _normal_share(distance: float, degrees: int) -> float:
     return 1 - math.exp(-distance / 2) * sum((distance / 2) ** k / math.factorial(k) for k in range(degrees // 2))
 
 
-def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _estimate(rows: DataFrame, keys: list[str], share: float = CORE) -> DataFrame:
     """Mean and covariance of each group, the latter as its Cholesky factor, with the
-    logarithm of its determinant."""
+    logarithm of its determinant. ``rows`` are the nearest ``share`` of normal texts,
+    whose covariance is smaller than that of all by a known factor; the least spread is
+    added to that of all."""
     n = len(STATISTICS)
+    shrunk = _normal_share(_normal_distance(share, n), n + 2) / share
     moments = rows.groupBy(*keys).agg(*(F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)),
                                       *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)))
     for j in range(n):
         for i in range(j, n):
-            rest = F.col(f"c{i}{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
+            rest = F.col(f"c{i}{j}") / shrunk + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
@@ -111,7 +116,8 @@ def normal_ranges(vectors: DataFrame) -> DataFrame:
 
     Two starts, the documents nearest to the median in all statistics and those nearest in
     word length and symbols alone, are concentrated step by step: estimate, keep the
-    nearest ones, repeat. The smaller determinant wins."""
+    nearest ones, repeat. The smaller determinant wins, and all texts within its normal
+    distance give the final estimate, which half of them would give less exactly."""
     keys = ["stratum", "start"]
     middle = vectors.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"m{i}") for i, x in enumerate(STATISTICS)))
     scaled = [F.abs(F.col(x) - F.col(f"m{i}")) / s for i, (x, s) in enumerate(zip(STATISTICS, LEAST_SPREAD))]
@@ -123,7 +129,9 @@ def normal_ranges(vectors: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         estimates = written(_estimate(_core(_distance(doubled, estimates, keys), keys), keys), "normal_ranges")
     columns = [c for c in estimates.columns if c not in keys]
-    return estimates.groupBy("stratum").agg(F.min_by(F.struct(*columns), "log_det").alias("best")).select("stratum", "best.*")
+    best = estimates.groupBy("stratum").agg(F.min_by(F.struct(*columns), "log_det").alias("best")).select("stratum", "best.*")
+    near = _distance(vectors, best, ["stratum"]).where(F.col("distance") <= _normal_distance(NORMAL, len(STATISTICS)))
+    return written(_estimate(near, ["stratum"], NORMAL), "normal_ranges")
 
 
 def flag_outliers(docs: DataFrame, normal_share: float = 1 - 1e-5) -> DataFrame:
@@ -131,17 +139,17 @@ def flag_outliers(docs: DataFrame, normal_share: float = 1 - 1e-5) -> DataFrame:
     ``distance`` (squared, in units of the normal range) and ``outlier``.
 
     Normal documents are outliers with a chance of one in 100,000, were they normally
-    distributed. Languages and sources with fewer than ``MIN_GROUP`` documents are judged
+    distributed. Languages and sources with fewer than ``MIN_GROUP`` different texts are judged
     together with the other small groups of their language, then with all that remain;
     if even those are too few, nothing is an outlier and the distance is NULL. NULL is a
     language and a source like any other, and a NULL text has no words. Repeated rows
     count and report once each. Other columns are not read."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measured = text_statistics(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    measured = text_statistics(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_hash"))).drop("text")
     measured = written(measured.select("*", *(x.alias(name) for x, name in zip(_vector(), STATISTICS))), "text_statistics")
 
     language = F.to_json(F.struct("lang"))
-    sizes = measured.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    sizes = measured.groupBy("lang", "source").agg(F.count_distinct("text_hash").alias("n"))
     sizes = sizes.withColumn("stratum", F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source"))))
     small = sizes.where("stratum is null").groupBy("lang").agg(F.sum("n").alias("all_n"))
     strata = written(sizes.join(small.withColumnRenamed("lang", "small_lang"), F.col("lang").eqNullSafe(F.col("small_lang")), "left")
@@ -149,12 +157,8 @@ def flag_outliers(docs: DataFrame, normal_share: float = 1 - 1e-5) -> DataFrame:
                              F.coalesce("stratum", F.when(F.col("all_n") >= MIN_GROUP, language), F.lit("rest")).alias("stratum"), "n"), "strata")
     rows = measured.join(strata.drop("n"), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
     known = strata.groupBy("stratum").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_GROUP).select("stratum")
-    vectors = written(rows.join(known, "stratum").select("stratum", *STATISTICS), "statistic_vectors")
+    vectors = written(rows.join(known, "stratum").select("stratum", "text_hash", *STATISTICS).distinct().drop("text_hash"), "statistic_vectors")
 
-    # The core's covariance is smaller than that of all by a known factor.
-    p = len(STATISTICS)
-    shrunk = _normal_share(_normal_distance(CORE, p), p + 2) / CORE
-    limit = _normal_distance(normal_share, p)
+    limit = _normal_distance(normal_share, len(STATISTICS))
     judged = _distance(rows.select("doc_id", "stratum", *counts, *STATISTICS), normal_ranges(vectors), ["stratum"], "left")
-    distance = F.col("distance") * shrunk
-    return judged.select("doc_id", *counts, distance.alias("distance"), F.coalesce(distance > limit, F.lit(False)).alias("outlier"))
+    return judged.select("doc_id", *counts, "distance", F.coalesce(F.col("distance") > limit, F.lit(False)).alias("outlier"))

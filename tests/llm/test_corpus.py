@@ -38,6 +38,17 @@ def test_junk_is_an_outlier_however_much_there_is(spark):
     assert quality.flag_outliers(docs_of(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_in_a_third_of_a_source(spark):
+    draw = random.Random(6)
+    rows = [(i, prose(draw, draw.randint(60, 400)), "en", ("junk", "clean")[i % 2]) for i in range(600)]
+    symbols = " ".join(w + "%%%" for w in prose(draw, 200).split())  # made up for the test
+    rows += [(1000 + i, symbols, "en", "junk") for i in range(150)] + [(2000 + i, rows[1][1], "en", "clean") for i in range(150)]
+    rows += [(3000 + i, " ".join(w + "%%%" for w in prose(draw, 200).split()), "en", "varied") for i in range(150)]
+    rows += [(4000 + i, prose(draw, draw.randint(60, 400)), "en", "varied") for i in range(300)]
+    got = quality.flag_outliers(docs_of(spark, rows)).collect()
+    assert {r.doc_id for r in got if r.outlier} == {*range(1000, 1150), *range(3000, 3150)}
+
+
 def test_substituted_passages_are_found(spark):
     draw = random.Random(2)
     items = [(i, prose(draw, n)) for i, n in enumerate((8, 15, 24, 40, 90))] + [(8, "too short"), (9, None), (None, prose(draw, 20))]
