@@ -2,8 +2,8 @@
 
 Spaced seeds: a mask picks some word positions of a short span and ignores the others, so
 a replaced word at an ignored position leaves the hash as it is. Documents and benchmark
-meet on equal hashes, and each hit is verified by counting equal words over the whole
-passage it points to.
+meet on equal hashes, and each hit is verified by counting equal words in every passage
+around it.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from listenlab.llm.storage import measured, written
 #: words with 4 replaced, wherever those are, one of the two masks still matches.
 MASKS = ((0, 2, 3, 4, 5), (0, 2, 3, 6, 7))
 
-#: Seeds of one block of the benchmark; a seed row takes about 250 bytes.
-BLOCK_SEEDS = 100_000
+#: Seeds of one block of the benchmark; a seed row takes about 500 bytes.
+BLOCK_SEEDS = 50_000
 
 
 def _word_hashes(text: str) -> Column:
@@ -39,14 +39,14 @@ def _seeds(words: str) -> Column:
     return F.concat(*(under(number, mask) for number, mask in enumerate(MASKS)))
 
 
-def _passages(benchmark: DataFrame, passage_words: int, min_words: int) -> DataFrame:
-    """Items cut into passages that overlap by half; the last one ends with the item."""
+def _surroundings(items: DataFrame, passage_words: int) -> DataFrame:
+    """A row for each seed of the items: ``near``, the words of all passages that hold the
+    seed's first word, ``before``, how many of them precede it, and the passages' ``length``."""
     n = F.size("words")
-    starts = F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(n - passage_words // 2 - 1, F.lit(0)), F.lit(passage_words // 2)),
-                                          lambda s: F.greatest(F.least(s, n - passage_words), F.lit(0))))
-    return (benchmark.where("item_id is not null").select("item_id", _word_hashes("text").alias("words")).where(n >= min_words)
-            .select("item_id", F.explode(starts).alias("start"), "words")
-            .select("item_id", F.slice("words", F.col("start") + 1, passage_words).alias("passage")))
+    length, at = F.least(n, F.lit(passage_words)), F.col("item_at") % n
+    before = F.least(at, length - 1)
+    return (items.select("item_id", "words", F.posexplode_outer(_seeds("words")).alias("item_at", "seed"))
+            .select("item_id", "item_at", "seed", F.slice("words", at - before + 1, before + length).alias("near"), before.alias("before"), length.alias("length")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, passage_words: int = 24, min_words: int = 8) -> DataFrame:
@@ -54,35 +54,39 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
     ``share`` of the best passage's words that the document holds in place, and
     ``first_word``, where that passage starts among the document's words.
 
-    A passage is a whole item or, of longer ones, any ``passage_words`` words out of
-    overlapping cuts; it counts from ``min_share`` equal words on. Case and punctuation
+    A passage is a whole item or, of longer ones, any ``passage_words`` words in a row,
+    wherever they start; it counts from ``min_share`` equal words on. Case and punctuation
     don't matter. Items under ``min_words`` words are no evidence and are not searched.
     NULL texts have no words, rows without an id are left out, repeated rows report once,
     and clean documents have no row. Other columns are not read.
 
     The benchmark is taken in blocks of a fixed size, so what each executor holds doesn't
     grow with it; a block costs one pass over the documents."""
-    passages = written(_passages(benchmark, passage_words, min_words), "benchmark_passages")
-    total = passages.agg(F.sum(F.size("passage"))).first()[0] or 0
+    items = benchmark.where("item_id is not null").select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= min_words)
+    items = written(items, "benchmark_items")
+    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = max(1, -(-total * len(MASKS) // BLOCK_SEEDS))
 
     # The outer form of explode, and the share tested after grouping, keep Spark from moving
     # these array functions into the scan's filter or the join, where they'd run per word.
     hashed = docs.where("doc_id is not null and text is not null").select("doc_id", _word_hashes("text").alias("words"))
     probes = hashed.select("doc_id", "words", _seeds("words").alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
-    index = (passages.select("item_id", "passage", _seeds("passage").alias("seeds"))
-             .select("item_id", "passage", F.posexplode_outer("seeds").alias("passage_at", "seed")))
+    index = _surroundings(items, passage_words)
 
-    first = F.col("at") % F.size("words") - F.col("passage_at") % F.size("passage")
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("passage") - 1),
-                            lambda i: F.get("words", F.col("first_word") + i) == F.get("passage", i)))
+    def equal(start: Column | int, length: Column) -> Column:
+        return F.size(F.filter(F.sequence(F.lit(0) + start, start + length - 1), lambda i: F.get("words", F.col("first") + i) == F.get("near", i)))
+
+    # Passages are compared one by one only where all words around the hit hold enough equal ones.
+    starts = F.sequence(F.lit(0), F.size("near") - F.col("length"))
+    passages = F.transform(starts, lambda s: F.struct((equal(s, F.col("length")) / F.col("length")).alias("share"), (-F.col("first") - s).alias("early")))
+    best_near = F.when(equal(0, F.size("near")) / F.col("length") >= min_share, F.array_max(passages))
     found = []
     for block in range(blocks):
-        part = index.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block)
-        found.append(probes.join(F.broadcast(part), "seed").select("doc_id", "item_id", "words", "passage", first.alias("first_word"))
-                     .select("doc_id", "item_id", "first_word", (equal / F.size("passage")).alias("share")))
-    best = F.max(F.struct("share", (-F.col("first_word")).alias("early")))
-    return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best.alias("best"))
+        part = index.where(F.pmod(F.xxhash64("item_id", "item_at"), F.lit(blocks)) == block).drop("item_at")
+        found.append(probes.join(F.broadcast(part), "seed")
+                     .select("doc_id", "item_id", "words", "near", "length", (F.col("at") % F.size("words") - F.col("before")).alias("first"))
+                     .select("doc_id", "item_id", best_near.alias("best")))
+    return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
             .where(F.col("best.share") >= min_share)
             .select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word")))
 

@@ -70,6 +70,16 @@ def test_substituted_passages_are_found(spark):
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_start(spark):
+    draw = random.Random(7)
+    words = prose(draw, 70, "abcdefghijklmnop").split()
+    cuts = [(start, n) for n in (20, 24) for start in range(70 - n + 1)]
+    docs = docs_of(spark, [(i, f"{prose(draw, 30)} {' '.join(words[a : a + n])} {prose(draw, 30)}", "en", "s") for i, (a, n) in enumerate(cuts)])
+    found = {r.doc_id: r for r in decontamination.contaminated(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()}
+    assert set(found) == set(range(len(cuts)))
+    assert all(found[i].share == 1 and found[i].first_word == 30 for i, (_, n) in enumerate(cuts) if n == 24)
+
+
 def test_blocks_of_the_benchmark_give_the_same(spark, monkeypatch):
     draw = random.Random(3)
     items = [(i, prose(draw, 30)) for i in range(20)]
