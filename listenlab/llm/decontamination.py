@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from listenlab.llm.storage import measured, written
 
-#: Word positions that each mask hashes. For every 15 words with 3 replaced and every 24
-#: words with 4 replaced, wherever those are, one of the two masks still matches.
-MASKS = ((0, 2, 3, 4, 5), (0, 2, 3, 6, 7))
+#: Word positions that each mask hashes. For every 8 to 24 words with up to a fifth of them
+#: replaced, wherever those are, one of the two masks still matches.
+MASKS = ((0, 1, 2, 3), (0, 2, 3, 6, 7))
 
 #: Seeds of one block of the benchmark; a seed row takes about 500 bytes.
 BLOCK_SEEDS = 50_000

@@ -1,5 +1,6 @@
 """Quality, decontamination, shards and packing on small made-up rows."""
 
+import itertools
 import json
 import random
 import zlib
@@ -70,6 +71,14 @@ def test_substituted_passages_are_found(spark):
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", range(8, 25))
+def test_a_mask_matches_whichever_fifth_is_replaced(n):
+    places = [sum(1 << start + step for step in mask) for mask in decontamination.MASKS for start in range(n - max(mask))]
+    for replaced in itertools.combinations(range(n), n // 5):
+        bits = sum(1 << at for at in replaced)
+        assert any(not place & bits for place in places), replaced
+
+
 def test_excerpts_are_found_wherever_they_start(spark):
     draw = random.Random(7)
     words = prose(draw, 70, "abcdefghijklmnop").split()
