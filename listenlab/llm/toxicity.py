@@ -24,6 +24,7 @@ BUCKET_BITS = 16  # for each kind of embedding
 BLOCK_WORDS = 60_000
 
 _PAD = (1 + len(HEADS)) << BUCKET_BITS  # a row of zeros, before and after each text
+_MARGIN = max(WIDTHS) - 1  # so many of them keep every window within one text
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
@@ -32,7 +33,7 @@ def word_buckets(hasher: WordHasher, text: str | None) -> np.ndarray:
     are runs of letters in lower case; NULL and empty texts are padding alone."""
     hashes = hasher((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS), HEADS)
     rows = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32) + (np.arange(1 + len(HEADS), dtype=np.int32) << BUCKET_BITS)
-    return np.pad(rows, ((1, max(WIDTHS) - 1), (0, 0)), constant_values=_PAD)
+    return np.pad(rows, ((_MARGIN, _MARGIN), (0, 0)), constant_values=_PAD)
 
 
 @dataclass
@@ -72,7 +73,7 @@ class Classifier:
 
     def _pool(self, group: list[np.ndarray]) -> np.ndarray:
         """The strongest response of each filter in each text. Padding keeps the texts
-        apart: a window over two of them sees zeros for one."""
+        apart: no window reaches words of two of them."""
         if not group:
             return np.empty((0, len(WIDTHS) * FILTERS), np.float32)
         starts = np.cumsum([0, *map(len, group[:-1])])
@@ -196,4 +197,4 @@ def threshold(model: Classifier, lang: str = "lang") -> Column:
 
 def drop_toxic(docs: DataFrame, model: Classifier) -> DataFrame:
     """``docs`` without the rows whose score reaches their language's threshold."""
-    return docs.withColumn("_score", toxicity(model, "text")).where(F.col("_score") < threshold(model)).select(*docs.columns)
+    return docs.where(toxicity(model, "text") < threshold(model))
