@@ -7,8 +7,12 @@ So exact searches for the pieces find every place that can match; only there doe
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, functions as F
@@ -61,19 +65,31 @@ def _patterns(notices: tuple[Notice, ...]) -> list[tuple[Notice, list[tuple[int,
     return [(n, n.pieces(), pattern(n)) for n in notices]
 
 
-def _exact(words: bytes, notices: tuple[Notice, ...]) -> list[tuple[str, int, int, int]]:
+def _spaces_before(words: bytes) -> Callable[[int], int]:
+    """Counts the spaces before a place. Theirs are looked up once, when first needed."""
+    places = []
+
+    def count(at: int) -> int:
+        if not places:
+            places.append(np.flatnonzero(np.frombuffer(words, np.uint8) == 32))
+        return int(np.searchsorted(places[0], at))
+
+    return count
+
+
+def _exact(words: bytes, notices: tuple[Notice, ...], spaces: Callable[[int], int]) -> list[tuple[str, int, int, int]]:
     found = []
     for notice in notices:
         phrase = b" " + notice.text.encode() + b" "
         at = words.find(phrase)
         while at >= 0:
-            first = words.count(b" ", 0, at)
+            first = spaces(at)
             found.append((notice.label, first, first + notice.text.count(" "), 0))
             at = words.find(phrase, at + 1)
     return found
 
 
-def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
+def _near(words: bytes, patterns: list, spaces: Callable[[int], int]) -> list[tuple[str, int, int, int]]:
     """Matches with at most the notice's edits, or none: around each piece, the best one in
     the stretch of text that a notice with that piece can cover."""
     found = set()
@@ -87,7 +103,7 @@ def _near(words: bytes, patterns: list) -> list[tuple[str, int, int, int]]:
                 high = words.find(b" ", at - place + length + notice.edits)
                 part = words[low : high if high >= 0 else len(words)].decode("utf-8", "replace")
                 if match := pattern.search(part):
-                    first = words.count(b" ", 0, low) - 1 + part.count(" ", 0, match.start())
+                    first = spaces(low) - 1 + part.count(" ", 0, match.start())
                     found.add((notice.label, first, first + match[0].strip().count(" "), sum(match.fuzzy_counts)))
                 at = words.find(piece, at + 1)
     # A notice within a longer one of its label is the same place.
@@ -113,10 +129,12 @@ def _find(text: str | None, phrases: tuple[Notice, ...], patterns: list) -> tupl
     """``find_notices`` with the places of phrases and all others apart."""
     raw = (text or "").encode("utf-8", "surrogatepass").translate(_WORDS).split()
     words = b" " + b" ".join(raw) + b" "
-    exact = _exact(words, phrases)
-    taken = [(label, first, last) for label, first, last, _ in exact]
-    near = [n for n in _near(words, patterns)
-            if not any(n[0] == label and first <= n[2] and n[1] <= last for label, first, last in taken)]
+    spaces = _spaces_before(words)
+    exact = _exact(words, phrases, spaces)
+    taken = {label: sorted(n[1:3] for n in exact if n[0] == label) for label in {n[0] for n in exact}}
+    ends = {label: [-1, *accumulate((last for _, last in places), max)] for label, places in taken.items()}
+    near = [n for n in _near(words, patterns, spaces)
+            if n[0] not in taken or ends[n[0]][bisect_right(taken[n[0]], n[2], key=lambda place: place[0])] < n[1]]
     return len(raw), exact, near
 
 
