@@ -13,7 +13,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listenlab.llm import chat, decontamination, licenses, packing, quality, secrets, sharding, simhash, substrings, toxicity
+from listenlab.llm import chat, decontamination, licenses, packing, pii, quality, secrets, sharding, simhash, substrings, toxicity
 from listenlab.sources.tables import read_table
 
 
@@ -68,11 +68,9 @@ def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
 
-def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts of the known forms, and all spans as text."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
-    known = [name for name, *_ in secrets.FORMS]
-
+def _spans_as_text(docs: DataFrame, known: list[str]) -> DataFrame:
+    """``docs(doc_id, found)`` with counts and a digest of the spans of ``known`` kinds,
+    and all spans as text."""
     def listed(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -83,6 +81,19 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", *map(of_kind, known), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and all spans as text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
+    return _spans_as_text(docs, [name for name, *_ in secrets.FORMS])
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the kinds that need no context, and all
+    spans as text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", pii.personal_data("text").alias("found"))
+    return _spans_as_text(docs, list(pii.ALWAYS))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text statistics and whether it is kept: it has 50 words or more,
     half of them at most in repeated runs, and is no outlier."""
