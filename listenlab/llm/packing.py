@@ -9,6 +9,7 @@ many is open, the fullest closes.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -27,7 +28,12 @@ BATCH_CHARACTERS = 8 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+#: White space in one run from which on ``tiktoken``, which searches backwards from its end,
+#: runs out of stack.
+LONGEST_SPACE = 500_000
+
+
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies: printable Latin-1
     characters for themselves, the others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -35,8 +41,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def encoder(path: str) -> Callable[[str], np.ndarray]:
+def encoder(path: str, control_tokens: bool = True) -> Callable[[str], np.ndarray]:
     """Token ids of a text by the ``tokenizers`` file at ``path``, without added tokens.
+    Where a text holds a control token's string, it becomes that token, or is ordinary text
+    if ``control_tokens`` is false.
 
     A plain byte-level vocabulary whose ids follow its merges runs in ``tiktoken``, which
     gives the same ids in a fifth of the time; any other runs in ``tokenizers``."""
@@ -46,14 +54,25 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model.get("merges", [])]
     plain = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
              and not spec.get("normalizer") and not model.get("ignore_merges") and merged == sorted(merged) and -1 not in merged)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not control_tokens
+
+    def slowly(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     if not plain:
-        tokenizer = Tokenizer.from_file(path)
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-    letters = _byte_letters()
+        return slowly
+    letters = byte_letters()
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special if control_tokens else {})
+
+    def quickly(text: str) -> np.ndarray:
+        if len(text) > LONGEST_SPACE and any(len(m[0]) > LONGEST_SPACE for m in re.finditer(r"\s+", text)):
+            return slowly(text)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return quickly
 
 
 class OpenSequences:

@@ -13,13 +13,13 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listenlab.llm import chat, decontamination, licenses, packing, pii, quality, secrets, sharding, simhash, substrings, toxicity
+from listenlab.llm import alignment, chat, decontamination, licenses, packing, pii, quality, secrets, sharding, simhash, substrings, toxicity
 from listenlab.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The default vocabulary, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -130,3 +130,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 1,024 tokens."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_path())
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document: common groups as a digest, and links between
+    tokens that end together, with how usual these are in all documents."""
+    found = alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.with_pair_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
