@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,9 @@ def row_products(a: Incidence, b: Incidence) -> tuple[np.ndarray, np.ndarray, np
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     """The byte offsets at which tokens of both end: the ends of the groups."""
-    return np.intersect1d(a_ends, b_ends)
+    ends = np.zeros(1 + max(a_ends.max(initial=0), b_ends.max(initial=0)), bool)
+    ends[b_ends] = True
+    return a_ends[ends[a_ends]]
 
 
 def _tokens_by_byte(ends: np.ndarray) -> Incidence:
@@ -93,6 +96,7 @@ def _ending_together(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray
 LINKS = {"end": _ending_together, "overlap": lambda a, b: overlap_links(a, b)[:2], "group": shared_group_links}
 
 
+@cache
 def byte_level_tokens(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
     """The encoder of a byte-level ``tokenizers`` file, and every token's bytes. Strings of
     control tokens are ordinary text."""
@@ -106,6 +110,7 @@ def byte_level_tokens(path: str) -> tuple[Callable[[str], np.ndarray], list[byte
     return encoder(path, control_tokens=False), tokens
 
 
+@cache
 def piece_tokens(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
     """The encoder of a ``sentencepiece`` model, and every piece's bytes."""
     model = SentencePieceProcessor(model_file=path)
@@ -119,6 +124,23 @@ def piece_tokens(path: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
     return lambda text: np.array(model.encode(text, num_threads=1), np.int64), [piece(i) for i in range(len(model))]
 
 
+@cache
+def _numerals(count: int) -> np.ndarray:
+    """Every id below ``count`` in decimal, once for each sign that can follow it."""
+    return np.array([f"{i}{sign}" for i in range(count) for sign in ",|;"], "S")
+
+
+def _groups_as_text(ids: list[np.ndarray], stops: list[np.ndarray], numerals: np.ndarray) -> str:
+    """``a1,a2|b1;a3|b2,b3`` for tokens whose groups end before the places in ``stops``."""
+    out = np.empty(sum(map(len, ids)), numerals.dtype)
+    others = [np.concatenate(([0], stops[1][:-1])), stops[0]]  # tokens of the other side before each group
+    for sign, found, stop, other in zip((1, 2), ids, stops, others):
+        at = found.astype(np.int64) * 3
+        at[stop - 1] += sign
+        out[np.arange(len(found)) + np.repeat(other, np.diff(stop, prepend=0))] = numerals[at]
+    return out.tobytes().replace(b"\0", b"").decode()[:-1]
+
+
 def align(docs: DataFrame, byte_level_path: str, pieces_path: str, links: str = "end") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_a`` and ``n_b`` tokens, ``n_groups``,
     ``n_links``, the ``groups`` as text and ``pairs``, an array of ``a``, ``b`` and
@@ -135,21 +157,20 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, links: str =
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [byte_level_tokens(byte_level_path), piece_tokens(pieces_path)]
         sizes = [np.array([len(t) for t in tokens]) for _, tokens in sides]
-        names = [[str(i) for i in range(len(tokens))] for _, tokens in sides]
+        numerals, pieces = _numerals(max(map(len, sizes))), sides[1][1]
 
         def one(text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
             ids = [encode(said) for (encode, _), said in zip(sides, (f" {text}", text))] if text else []
-            whole = f" {text}".encode()
-            if not ids or any(b"".join([tokens[i] for i in found.tolist()]) != whole for found, (_, tokens) in zip(ids, sides)):
+            # Byte-level tokens always spell the text.
+            if not ids or b"".join([pieces[i] for i in ids[1].tolist()]) != f" {text}".encode():
                 return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
             ends = [np.cumsum(size[found]) for size, found in zip(sizes, ids)]
             shared = common_ends(*ends)
-            stops = [[0, *(np.searchsorted(end, shared) + 1).tolist()] for end in ends]
-            a, b = ([name[i] for i in found.tolist()] for name, found in zip(names, ids))
-            groups = ";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip(stops[0], stops[0][1:], stops[1], stops[1][1:])])
+            groups = _groups_as_text(ids, [np.searchsorted(end, shared) + 1 for end in ends], numerals)
             at_a, at_b = LINKS[links](*ends)
-            linked, times = np.unique(ids[0][at_a].astype(np.int64) << 32 | ids[1][at_b].astype(np.int64), return_counts=True)
-            return len(a), len(b), len(shared), len(at_a), groups, linked, times
+            linked = np.sort(ids[0][at_a].astype(np.int64) << 32 | ids[1][at_b].astype(np.int64))
+            first = np.flatnonzero(np.diff(linked, prepend=-1))
+            return *map(len, (*ids, shared, at_a)), groups, linked[first], np.diff(first, append=len(linked))
 
         for batch in batches:
             rows = [one(text.as_py()) for text in batch.column(1)]

@@ -12,6 +12,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,14 @@ def encoder(path: str, control_tokens: bool = True) -> Callable[[str], np.ndarra
     merged = [model["vocab"].get("".join(m if isinstance(m, list) else m.split(" ")), -1) for m in model.get("merges", [])]
     plain = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
              and not spec.get("normalizer") and not model.get("ignore_merges") and merged == sorted(merged) and -1 not in merged)
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = not control_tokens
+    @cache
+    def tokenizer() -> Tokenizer:
+        read = Tokenizer.from_file(path)
+        read.encode_special_tokens = not control_tokens
+        return read
 
     def slowly(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
 
     if not plain:
         return slowly
