@@ -22,9 +22,11 @@ def country_code_from_answer(response: Column | str) -> Column:
     ``country`` result without a ``country`` component all give NULL; later results are
     not tried."""
     response = F.col(response) if isinstance(response, str) else response
-    # Inside an object, text after the list and an object in place of it are errors too.
+    # Inside an object, an object in place of the list is an error too. Text after the list
+    # is one inside a list, which must hold nothing else.
+    alone = F.size(F.from_json(F.concat(F.lit("["), response, F.lit("]")), T.ArrayType(schemas.GEOCODER_ANSWER))) == 1
     answer = T.StructType([T.StructField("results", schemas.GEOCODER_ANSWER)])
     results = F.from_json(F.concat(F.lit('{"results": '), response, F.lit("}")), answer, {"mode": "PERMISSIVE"})["results"]
-    country_result = _first_typed(results, "country")
+    country_result = F.when(alone, _first_typed(results, "country"))
     component = _first_typed(country_result["address_components"], "country")
     return component["short_name"]

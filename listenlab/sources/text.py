@@ -1,52 +1,54 @@
 """Readers for the delimited text the log and the profile export are delivered as.
 
 Columns are named by position from the declared schemas, never from a header and never
-inferred. Quoting is off for tab-separated files: a field opening with an unbalanced
+inferred. Quotes mean nothing in tab-separated files: a field opening with an unbalanced
 ``"`` would otherwise swallow the rest of the line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listenlab import schemas
 
-# Tab-separated text as delivered: no quoting, white space and empty fields kept apart
-# from NULL only by emptiness (an empty field is NULL).
-_TSV = {
-    "sep": "\t",
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "mode": "PERMISSIVE",
-    "encoding": "UTF-8",
-}
-
-
 # With an explicit NULL marker, an empty string is exported as two double quotes, the
 # form Spark's CSV writer gives it; an empty field itself always reads as NULL.
 EXPORTED_EMPTY = '""'
 
 
+def _tab_separated(lines: DataFrame, columns: list[str], null_value: str = "") -> DataFrame:
+    """The fields of each line as text columns, missing ones as NULL.
+
+    Lines are cut here and not by Spark's CSV reader, which skips those that hold only white
+    space, though tabs alone are a row of NULLs."""
+    fields = F.split("value", "\t")
+
+    def field(i: int) -> Column:
+        text = F.get(fields, F.lit(i))
+        known = F.when(~text.isin("", null_value), text)
+        return F.when(text == EXPORTED_EMPTY, F.lit("")).otherwise(known) if null_value else known
+
+    return lines.select(*(field(i).alias(name) for i, name in enumerate(columns)))
+
+
 def read_profiles_tsv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
-    """Profile export: tab-separated with a header line, columns taken by position.
+    """Profile export: tab-separated with a header line in each file, columns taken by
+    position. Every other line gives a row, unless it equals the header.
 
     ``null_value`` is the field text that means NULL: empty by default. An export that
     marks NULL explicitly (such as ``\\N``) writes an empty string as ``""``, which is
     read back as an empty string, so the two stay apart."""
-    df = spark.read.csv(path, schema=schemas.PROFILES, header=True, enforceSchema=True,
-                        nullValue=null_value, **_TSV)
-    if not null_value:
-        return df
-    return df.select(*[F.when(F.col(c) == F.lit(EXPORTED_EMPTY), F.lit("")).otherwise(F.col(c)).alias(c)
-                       for c in schemas.PROFILE_COLUMNS])
+    lines = spark.read.text(path)
+    header = lines.first()
+    rows = lines if header is None else lines.where(F.col("value") != header.value)
+    return _tab_separated(rows, schemas.PROFILE_COLUMNS, null_value)
 
 
 def read_plays_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """The play log as headerless tab-separated text, six columns by position."""
-    return spark.read.csv(path, schema=schemas.PLAYS, header=False, **_TSV)
+    """The play log as headerless tab-separated text, six columns by position. Every line
+    gives a row, blank ones included."""
+    return _tab_separated(spark.read.text(path), schemas.PLAY_COLUMNS)
 
 
 def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_other_read_errors_are_raised(spark):
 
 def test_malformed_geocoder_answers(spark):
     good = '[{"types": ["country"], "address_components": [{"short_name": "FR", "types": ["country"]}]}]'
-    assert values(spark, [good, good + " tail", good[1:-1], good[:-5], "[]", None], country_code_from_answer("x")) == ["FR"] + [None] * 5
+    malformed = [good + " tail", good[1:-1], good[:-5], good[:-1], good + "}", good + ', "a": 1', good + ", []", good + "]", "[" + good, good + good, "[]", "", None]
+    assert values(spark, [good, *malformed], country_code_from_answer("x")) == ["FR"] + [None] * len(malformed)
 
 
 def test_play_times_with_line_breaks_and_far_offsets(spark):

@@ -126,3 +126,19 @@ def test_profile_export_round_trip_keeps_empty_apart_from_null(spark):
           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
     back = sorted(tuple(r) for r in text.read_profiles_tsv(spark, path, null_value="\\N").collect())
     assert back == sorted(rows, key=lambda r: r[0])
+
+
+def test_every_line_of_tab_separated_text_gives_a_row(spark, tmp_path):
+    # Made-up lines: blank ones, short and long ones, and white space that stays.
+    lines = ["\t\t\t\t\t", "", " \t\t\t\t\t", "u1\tt\ta\tn\ti\tx", "u2", " ", "u3\t1\t2\t3\t4\t5\t6", '"u4\t\\\t" \t \t,\tñ']
+    (tmp_path / "part.tsv").write_text("".join(line + "\n" for line in lines), encoding="utf-8")
+    expected = [[field or None for field in (line.split("\t") + [""] * 6)[:6]] for line in lines]
+    assert as_multiset(text.read_plays_tsv(spark, str(tmp_path)).collect()) == as_multiset(expected)
+
+
+def test_blank_profiles_stay(spark, tmp_path):
+    for part in ("a", "b"):
+        (tmp_path / f"{part}.tsv").write_text("#id\tgender\tage\tcountry\tregistered\n\t\t\t\t\n\n" + part + "\tm\t\t \t\n", encoding="utf-8")
+    nothing = (None,) * 5
+    assert as_multiset(text.read_profiles_tsv(spark, str(tmp_path)).collect()) == as_multiset(
+        [nothing] * 4 + [("a", "m", None, " ", None), ("b", "m", None, " ", None)])
