@@ -1,15 +1,16 @@
-"""Songs behind split track ids and spellings, what is played after each track, and
-artists with a common audience."""
+"""Songs behind split track ids and spellings, misspelt names, what is played after each
+track and where such chains lead, and artists with a common audience."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlab.functions.text import strip_space
 from listenlab.operators.aggregates import count_rows, not_null, top_n_per_group
 from listenlab.operators.components import connected_components
 from listenlab.operators.sessions import epoch_seconds
+from listenlab.operators.spelling import CHARACTERS_PER_EDIT, looked_up_under, stored_under
 from listenlab.plans.ingest import PLAY_TIME_SQL, dedupe_listens, load_listens
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
@@ -18,16 +19,16 @@ TOP_PER_GROUP = 10
 FOLLOW_SECONDS = 30 * 60
 DAY_SECONDS = 24 * 60 * 60
 MIN_COMMON_LISTENERS = 2
+MAX_EDITS = 2
+# How often a walk over the tracks follows what is played next, and its steps per write.
+FOLLOW_SHARE = 0.85
+STEPS_PER_WRITE = 5
 # About how many of a listener's artists one task pairs with all the others.
 ARTISTS_PER_CHUNK = 1000
 
 
-def next_tracks(plays: DataFrame, size: int = TOP_PER_GROUP, gap_seconds: int = FOLLOW_SECONDS) -> DataFrame:
-    """For each track the ``size`` tracks most often played right after it, within
-    ``gap_seconds`` (at most a day), with their share of all that follows it.
-
-    Repeated deliveries count once. Plays at the same second are ordered by track id. A
-    play without a track id follows nothing, but still stands between its neighbours."""
+def _follow_counts(plays: DataFrame, gap_seconds: int) -> DataFrame:
+    """``(track_id, next_track_id, times)`` for every pair of plays in a row."""
     second, day = F.col("second"), F.floor(F.col("second") / DAY_SECONDS)
     timed = load_listens(dedupe_listens(plays)).select("user_id", "track_id", epoch_seconds("played_at").alias("second"))
     # Plays are ordered within a listener's day, so the heaviest listener is many small
@@ -38,7 +39,16 @@ def next_tracks(plays: DataFrame, size: int = TOP_PER_GROUP, gap_seconds: int =
     pairs = (timed.withColumn("day", F.explode(days)).withColumn("next", following)
              .where((F.col("day") == day) & (F.col("next.second") - second <= gap_seconds))
              .select("track_id", F.col("next.track_id").alias("next_track_id")))
-    counted = count_rows(not_null(pairs, ["track_id", "next_track_id"]), ["track_id", "next_track_id"], "times")
+    return count_rows(not_null(pairs, ["track_id", "next_track_id"]), ["track_id", "next_track_id"], "times")
+
+
+def next_tracks(plays: DataFrame, size: int = TOP_PER_GROUP, gap_seconds: int = FOLLOW_SECONDS) -> DataFrame:
+    """For each track the ``size`` tracks most often played right after it, within
+    ``gap_seconds`` (at most a day), with their share of all that follows it.
+
+    Repeated deliveries count once. Plays at the same second are ordered by track id. A
+    play without a track id follows nothing, but still stands between its neighbours."""
+    counted = _follow_counts(plays, gap_seconds)
     totals = counted.groupBy("track_id").agg(F.sum("times").alias("total"))
     best = top_n_per_group(counted, "track_id", [F.col("times").desc(), F.col("next_track_id").asc()], size)
     return best.join(totals, "track_id").select(
@@ -54,8 +64,10 @@ def similar_artists(plays: DataFrame, size: int = TOP_PER_GROUP, min_common: int
     part of the catalog holds up no task."""
     heard = not_null(plays, ["user_id", "artist_id"]).select("user_id", "artist_id").distinct()
     chunks = F.ceil(F.count(F.lit(1)) / ARTISTS_PER_CHUNK).cast("int")
+    # An artist with fewer listeners than that has them in common with nobody.
+    audiences = count_rows(heard, "artist_id", "audience").where(F.col("audience") >= min_common)
     heard = sinks.write_and_reload(
-        heard.join(count_rows(heard, "artist_id", "audience"), "artist_id")
+        heard.join(audiences, "artist_id")
         .join(heard.groupBy("user_id").agg(chunks.alias("chunks")), "user_id"),
         fresh_path(plays.sparkSession, "artist_audiences"))
     one = heard.select("user_id", F.pmod(F.xxhash64("artist_id"), "chunks").cast("int").alias("chunk"), "artist_id", "audience")
@@ -75,6 +87,12 @@ def similar_artists(plays: DataFrame, size: int = TOP_PER_GROUP, min_common: int
         "artist_id", "rank", "similar_artist_id", "common_listeners", "similarity")
 
 
+def _clean_name() -> tuple[Column, Column]:
+    """Artist and track name without outer white space, in lower case; NULL if blank."""
+    artist, title = (F.nullif(F.lower(strip_space(c)), F.lit("")) for c in ("artist_name", "track_name"))
+    return artist, title
+
+
 def song_members(plays: DataFrame) -> DataFrame:
     """The ``song`` of every track id and of every name, with the plays counted under it.
 
@@ -84,7 +102,7 @@ def song_members(plays: DataFrame) -> DataFrame:
     digest of the name if no id carries it. Each row holds either a track id or a name;
     a play counts under its id, or under its name if it has no id."""
     track = F.when(strip_space("track_id") != "", F.col("track_id"))
-    artist, title = (F.nullif(F.lower(strip_space(c)), F.lit("")) for c in ("artist_name", "track_name"))
+    artist, title = _clean_name()
     named = artist.isNotNull() & title.isNotNull()
     seen = sinks.write_and_reload(
         count_rows(plays.select(track.alias("track_id"), F.when(named, artist).alias("artist_name"), F.when(named, title).alias("track_name")),
@@ -114,6 +132,73 @@ def unify_songs(members: DataFrame) -> DataFrame:
         "track_id", "name.artist_name", "name.track_name", "track_ids", "names", "plays")
 
 
+def similar_titles(plays: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs of names (artist and track) that differ by ``max_edits`` letters at most, the
+    one with more plays first: likely typing errors.
+
+    Neither text may take more than one edit for every five characters of its shorter
+    version, so short words stay apart. Names meet only where pieces of both texts agree."""
+    artist, title = _clean_name()
+    name = ["artist_name", "track_name"]
+    names = count_rows(not_null(plays.select(artist.alias("artist_name"), title.alias("track_name")), name), name)
+    names = sinks.write_and_reload(names.select(F.xxhash64(*name).alias("node"), *name, "plays"), fresh_path(plays.sparkSession, "spellings"))
+
+    def keys(artists: Column, titles: Column, edits: int) -> Column:
+        return F.flatten(F.transform(artists, lambda a: F.transform(titles, lambda t: F.xxhash64(F.lit(edits), a, t))))
+
+    # All edits in one text or the other, or divided between them.
+    divided = [(k, max_edits - k) for k in range(max_edits + 1)]
+    stored = F.concat(*(keys(stored_under(F.col("artist_name"), a), stored_under(F.col("track_name"), t), a) for a, t in divided))
+    looked_up = F.concat(*(keys(looked_up_under(F.col("artist_name"), a, t > 0), looked_up_under(F.col("track_name"), t, False), a) for a, t in divided))
+    meeting = names.select("node", F.explode(stored).alias("key")).join(names.select(F.col("node").alias("other"), F.explode(looked_up).alias("key")), "key")
+    pairs = meeting.where("node <> other").select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    other = names.select(F.col("node").alias("other"), *(F.col(c).alias(f"other_{c}") for c in (*name, "plays")))
+    edits = [F.levenshtein(c, f"other_{c}", max_edits) for c in name]
+    shorter = [F.least(F.char_length(c), F.char_length(f"other_{c}")) for c in name]
+    compared = (pairs.join(names, "node").join(other, "other").select("*", *(e.alias(f"{c}_edits") for e, c in zip(edits, name)))
+                .where(" and ".join(f"{c}_edits >= 0" for c in name))
+                .where(F.col("artist_name_edits") + F.col("track_name_edits") <= max_edits))
+    for c, size in zip(name, shorter):
+        compared = compared.where(F.col(f"{c}_edits") * CHARACTERS_PER_EDIT <= size)
+    one, two = (F.struct((-F.col(f"{p}plays")).alias("less"), *(F.col(f"{p}{c}").alias(c) for c in name)) for p in ("", "other_"))
+    return compared.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"), (F.col("artist_name_edits") + F.col("track_name_edits")).alias("edits")).select(
+        *(F.col(f"a.{c}") for c in name), (-F.col("a.less")).alias("plays"),
+        *(F.col(f"b.{c}").alias(f"similar_{c}") for c in name), (-F.col("b.less")).alias("similar_plays"), "edits")
+
+
+def central_tracks(plays: DataFrame, follow: float = FOLLOW_SHARE, error: float = 1e-9, gap_seconds: int = FOLLOW_SECONDS) -> DataFrame:
+    """The share of an endless walk that each track takes (PageRank): from a track the walk
+    goes on to one of those played next, in proportion to how often, with probability
+    ``follow``, else to any track. From a track that nothing follows it goes to any.
+
+    Visits are added up over walks that start at every track and end at the first jump; their
+    shares are those of the endless walk. Steps are written in groups until one changes the
+    shares by less than ``error`` in all. Each step is a join and a combined sum over the
+    distinct pairs of tracks."""
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return sinks.write_and_reload(df, fresh_path(plays.sparkSession, name))
+
+    counted = written(_follow_counts(plays, gap_seconds), "followed_tracks")
+    totals = counted.groupBy("track_id").agg(F.sum("times").alias("total"))
+    steps = written(counted.join(totals, "track_id").select(
+        "track_id", F.col("next_track_id").alias("to"), (follow * F.col("times") / F.col("total")).alias("share")), "track_steps")
+    starts = written(steps.select(F.explode(F.array("track_id", "to")).alias("track_id")).distinct().withColumn("visits", F.lit(1.0)), "walked_tracks")
+
+    def shares(visits: DataFrame) -> DataFrame:
+        total = visits.agg(F.sum("visits")).first()[0]
+        return visits.select("track_id", (F.col("visits") / F.lit(total)).alias("score"))
+
+    visits, scores, change = starts, shares(starts), 1.0
+    while change > error:
+        for _ in range(STEPS_PER_WRITE):
+            moved = steps.join(visits, "track_id").select(F.col("to").alias("track_id"), (F.col("visits") * F.col("share")).alias("visits"))
+            visits = moved.union(starts).groupBy("track_id").agg(F.sum("visits").alias("visits"))
+        visits, before = written(visits, "track_visits"), scores
+        scores = shares(visits)
+        change = scores.join(before.withColumnRenamed("score", "before"), "track_id").agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+    return scores
+
+
 # Runs -----------------------------------------------------------------------------------
 
 def next_tracks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +217,16 @@ def unify_songs_job(spark: SparkSession, tables_dir: str, out_path: str | None =
     return unify_songs(sinks.write_and_reload(members, out_path or fresh_path(spark, "songs")))
 
 
+def similar_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`similar_titles` over the log in ``tables_dir``."""
+    return similar_titles(tables.read_listens(spark, tables_dir))
+
+
+def central_tracks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`central_tracks` over the log in ``tables_dir``."""
+    return central_tracks(tables.read_listens(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables) -------------------------------
 
 NEXT_TRACKS_SQL = f"""
