@@ -211,11 +211,13 @@ WHERE rank <= 10
 _AGE = ("TRY_CAST(CASE WHEN regexp_matches(trim(age, E' \\t\\n\\r'), '^-?[0-9]+$') "
         "THEN trim(age, E' \\t\\n\\r') END AS HUGEINT)")
 
+AGE_BUCKET_SQL = f"""CASE WHEN age IS NULL THEN 'Not set' WHEN {_AGE} IS NULL THEN 'Error'
+                      WHEN {_AGE} <= 20 THEN '0 - 20' WHEN {_AGE} <= 30 THEN '21 - 30'
+                      WHEN {_AGE} <= 40 THEN '31 - 40' WHEN {_AGE} <= 50 THEN '41 - 50'
+                      WHEN {_AGE} <= 65 THEN '51 - 65' ELSE '65+' END"""
+
 TOP_ARTISTS_BY_AGE_BUCKET_SQL = f"""
-WITH p AS (SELECT id, CASE WHEN age IS NULL THEN 'Not set' WHEN {_AGE} IS NULL THEN 'Error'
-                           WHEN {_AGE} <= 20 THEN '0 - 20' WHEN {_AGE} <= 30 THEN '21 - 30'
-                           WHEN {_AGE} <= 40 THEN '31 - 40' WHEN {_AGE} <= 50 THEN '41 - 50'
-                           WHEN {_AGE} <= 65 THEN '51 - 65' ELSE '65+' END AS age_bucket FROM profiles),
+WITH p AS (SELECT id, {AGE_BUCKET_SQL} AS age_bucket FROM profiles),
      c AS (SELECT p.age_bucket, l.artist_id, count(*) AS plays FROM listens l JOIN p ON p.id = l.user_id
            WHERE l.artist_id IS NOT NULL GROUP BY ALL)
 SELECT age_bucket, rank, artist_id, plays FROM (

@@ -236,10 +236,10 @@ def plays_by_weekday_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named after the tables) -------------------------------
 
-_DAY = ("CASE WHEN regexp_matches(substr(ts, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+DAY_SQL = ("CASE WHEN regexp_matches(substr(ts, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
         "AND substr(ts, 1, 4) <> '0000' THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END")
 _WEEK = "(day - CAST(((day - DATE '1970-01-01') % 7 + 7) % 7 AS INTEGER))"
-_DAYS = f"(SELECT *, {_DAY} AS day FROM listens)"
+_DAYS = f"(SELECT *, {DAY_SQL} AS day FROM listens)"
 _TRACK_LABELS = """(SELECT track_id, arg_min(track_name, (track_name IS NULL, track_name, artist_name IS NULL, artist_name)) AS track_name,
                            arg_min(artist_name, (track_name IS NULL, track_name, artist_name IS NULL, artist_name)) AS artist_name
                     FROM listens WHERE track_id IS NOT NULL GROUP BY track_id)"""
