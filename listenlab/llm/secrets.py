@@ -33,11 +33,13 @@ CLASSES = (
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % WINDOW)
 
-#: Random-looking strings that are no secrets: UUIDs, digests named as such, dates and
-#: times, paths of words, and keys that documentation gives as examples.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(sha(1|256|384|512)|md5)[-=_].*|[0-9]{4}-[0-9]{2}-[0-9]{2}.*"
-    r"|/?([a-z]+[/_-])+[a-z]*[0-9]{0,4}|.*EXAMPLE.*")
+#: Random-looking strings that are no secrets: UUIDs, digests named as such, and keys that
+#: documentation gives as examples.
+ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(sha(1|256|384|512)|md5)[-=_].*|.*EXAMPLE.*")
+
+#: A part of an address, a name or a date: letters, up to four digits, and what ends it.
+_PART = re.compile(r"([A-Za-z]*+)[0-9]{0,4}+(?:[+/_-]|={0,2}\Z)")
+_JOINED_WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)*+[A-Za-z]?")
 
 KINDS = [name for name, *_ in FORMS] + [name for name, *_ in CLASSES]
 
@@ -64,14 +66,30 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return math.log2(size) - least / size
 
 
+def _after_words(text: str) -> int:
+    """Where the words end with which ``text`` begins, also in capitals or joined by them.
+    Random letters have more capitals than joined words do."""
+    at = 0
+    while at < len(text) and (part := _PART.match(text, at)):
+        letters = part[1]
+        if not _JOINED_WORDS.fullmatch(letters) and 4 * sum(map(str.isupper, letters)) > len(letters):
+            break
+        at = part.end()
+    return at
+
+
 def _random(text: str) -> Iterator[tuple[str, int, int]]:
     for match in CANDIDATE.finditer(text):
-        found = match[0]
-        if not (re.search("[0-9]", found) and re.search("[A-Za-z]", found)) or ALLOWED.fullmatch(found):
+        if ALLOWED.fullmatch(match[0]):
+            continue
+        start = match.start() + _after_words(match[0])
+        found = text[start : match.end()]
+        mixed = re.search("[0-9]", found) or found != found.upper() and found != found.lower()
+        if len(found) < WINDOW or not mixed or not re.search("[A-Za-z]", found) or ALLOWED.fullmatch(found):
             continue
         kind, threshold = next((name, bits) for name, form, bits in CLASSES if form.fullmatch(found))
         if highest_entropy(found) >= threshold:
-            yield kind, match.start(), match.end()
+            yield kind, start, match.end()
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
