@@ -8,18 +8,20 @@ around it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from listenlab.llm.storage import measured, written
 
 #: Word positions that each mask hashes. For every 8 to 24 words with up to a fifth of them
 #: replaced, wherever those are, one of the two masks still matches.
-MASKS = ((0, 1, 2, 3), (0, 2, 3, 6, 7))
+MASKS = ((0, 1, 4, 6), (0, 2, 3, 4, 5))
+
+#: Most seeds of a benchmark whose surroundings are copied to every executor; a row takes
+#: about 500 bytes.
+COPIED_SEEDS = 50_000
 
-#: Seeds of one block of the benchmark; a seed row takes about 500 bytes.
-BLOCK_SEEDS = 50_000
+#: Bits of the table that tells which seeds a larger benchmark may have: 4 MB, in words of 64.
+FILTER_BITS = 25
 
 
 def _word_hashes(text: str) -> Column:
@@ -49,6 +51,26 @@ def _surroundings(items: DataFrame, passage_words: int) -> DataFrame:
             .select("item_id", "item_at", "seed", F.slice("words", at - before + 1, before + length).alias("near"), before.alias("before"), length.alias("length")))
 
 
+def _filter_place(seed: str) -> tuple[Column, Column]:
+    """The word of the filter table that a seed falls into, and its bit there."""
+    place = F.shiftrightunsigned(seed, 64 - FILTER_BITS)
+    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+
+def _hits(hashed: DataFrame, index: DataFrame) -> DataFrame:
+    """The words of each document beside the surroundings of every seed that it shares with a
+    benchmark of any size.
+
+    A table of fixed size drops nearly all seeds that the benchmark doesn't have, so few of
+    them are shuffled; the words are fetched for the documents that are left."""
+    word, bit = _filter_place("seed")
+    known = index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    seeds = hashed.select("doc_id", _seeds("words").alias("seeds")).select("doc_id", F.posexplode_outer("seeds").alias("at", "seed"))
+    possible = seeds.withColumns({"word": word, "bit": bit}).join(F.broadcast(known), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    shared = written(possible.select("doc_id", "at", "seed").join(index, "seed").drop("seed", "item_at"), "shared_seeds")
+    return hashed.join(shared, "doc_id")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, passage_words: int = 24, min_words: int = 8) -> DataFrame:
     """One row for each document and benchmark item that overlap: ``doc_id``, ``item_id``,
     ``share`` of the best passage's words that the document holds in place, and
@@ -60,18 +82,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
     NULL texts have no words, rows without an id are left out, repeated rows report once,
     and clean documents have no row. Other columns are not read.
 
-    The benchmark is taken in blocks of a fixed size, so what each executor holds doesn't
-    grow with it; a block costs one pass over the documents."""
+    What each executor holds doesn't grow with the benchmark, nor does the number of passes
+    over the documents: one for small benchmarks, two for all others."""
     items = benchmark.where("item_id is not null").select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= min_words)
     items = written(items, "benchmark_items")
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    blocks = max(1, -(-total * len(MASKS) // BLOCK_SEEDS))
 
     # The outer form of explode, and the share tested after grouping, keep Spark from moving
     # these array functions into the scan's filter or the join, where they'd run per word.
     hashed = docs.where("doc_id is not null and text is not null").select("doc_id", _word_hashes("text").alias("words"))
-    probes = hashed.select("doc_id", "words", _seeds("words").alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
     index = _surroundings(items, passage_words)
+    if total * len(MASKS) <= COPIED_SEEDS:
+        probes = hashed.select("doc_id", "words", _seeds("words").alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
+        hits = probes.join(F.broadcast(index.drop("item_at")), "seed")
+    else:
+        hits = _hits(hashed, written(index, "benchmark_seeds"))
 
     def equal(start: Column | int, length: Column) -> Column:
         return F.size(F.filter(F.sequence(F.lit(0) + start, start + length - 1), lambda i: F.get("words", F.col("first") + i) == F.get("near", i)))
@@ -80,13 +105,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
     starts = F.sequence(F.lit(0), F.size("near") - F.col("length"))
     passages = F.transform(starts, lambda s: F.struct((equal(s, F.col("length")) / F.col("length")).alias("share"), (-F.col("first") - s).alias("early")))
     best_near = F.when(equal(0, F.size("near")) / F.col("length") >= min_share, F.array_max(passages))
-    found = []
-    for block in range(blocks):
-        part = index.where(F.pmod(F.xxhash64("item_id", "item_at"), F.lit(blocks)) == block).drop("item_at")
-        found.append(probes.join(F.broadcast(part), "seed")
-                     .select("doc_id", "item_id", "words", "near", "length", (F.col("at") % F.size("words") - F.col("before")).alias("first"))
-                     .select("doc_id", "item_id", best_near.alias("best")))
-    return (reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return (hits.select("doc_id", "item_id", "words", "near", "length", (F.col("at") % F.size("words") - F.col("before")).alias("first"))
+            .select("doc_id", "item_id", best_near.alias("best"))
+            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
             .where(F.col("best.share") >= min_share)
             .select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word")))
 

@@ -89,13 +89,35 @@ def test_excerpts_are_found_wherever_they_start(spark):
     assert all(found[i].share == 1 and found[i].first_word == 30 for i, (_, n) in enumerate(cuts) if n == 24)
 
 
-def test_blocks_of_the_benchmark_give_the_same(spark, monkeypatch):
+def leaks_by_hand(docs, items, share=0.8, most=24):
+    """Every passage of every item laid along every document, word by word."""
+    found = {}
+    for (doc, text), (item, wanted) in itertools.product(docs, items):
+        words, all_words = text.lower().split(), wanted.lower().split()
+        n = min(most, len(all_words))
+        for start, at in itertools.product(range(len(all_words) - n + 1), range(-n, len(words))):
+            same = sum(at + i >= 0 and words[at + i : at + i + 1] == [all_words[start + i]] for i in range(n))
+            if same >= share * n:
+                found[doc, item] = max(found.get((doc, item), 0), same / n)
+    return found
+
+
+@pytest.mark.parametrize("copied", [0, 50_000])
+def test_leaks_match_comparing_every_passage(spark, monkeypatch, copied):
+    monkeypatch.setattr(decontamination, "COPIED_SEEDS", copied)
     draw = random.Random(3)
-    items = [(i, prose(draw, 30)) for i in range(20)]
-    docs = docs_of(spark, [(i, prose(draw, 20) + " " + t, "en", "s") for i, t in items])
-    monkeypatch.setattr(decontamination, "BLOCK_SEEDS", 400)
-    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)]
+    items = [(i, prose(draw, draw.randint(8, 30))) for i in range(12)]
+    docs = []
+    for i in range(60):
+        words = draw.choice(items)[1].split()
+        cut = draw.choice([0, 0, 0, draw.randint(0, len(words) // 3)])
+        words = words[cut : cut + draw.choice([14, 24, 30, 30])]
+        for _ in range(draw.randint(0, len(words) // 5 + 1)):
+            words[draw.randrange(len(words))] = "other"
+        docs.append((i, " ".join([prose(draw, draw.randint(1, 12)), *words, prose(draw, draw.randint(1, 12))])))
+    rows = decontamination.contaminated(docs_of(spark, [(*d, "en", "s") for d in docs]), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = leaks_by_hand(docs, items)
+    assert {(r.doc_id, r.item_id): r.share for r in rows} == pytest.approx(expected) and 15 < len(expected) < 60
 
 
 def test_shards_are_even_and_gapless(spark):
