@@ -13,9 +13,11 @@ row for each group.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from listenlab.llm import storage
 from listenlab.llm.storage import written
 
 #: The transformed statistics, and the least standard deviation that each is taken to
@@ -26,6 +28,7 @@ LEAST_SPREAD = (0.25, 0.05, 0.05, 0.08)
 CORE = 0.5  # share of a group's texts that the estimate rests on
 NORMAL = 0.975  # share of normal texts within the distance that the final estimate takes in
 STEPS = 3  # concentration steps from each start
+GROUP_BYTES = 400  # of both estimates of a group, at most
 MIN_GROUP = 60  # different texts from which on a group has an estimate of its own
 
 _SPACE = " \t\n\x0b\f\r"
@@ -105,10 +108,11 @@ def _distance(rows: DataFrame, estimates: DataFrame, keys: list[str], how: str =
     return found.select(*kept, sum((F.col(f"y{i}") ** 2 for i in range(len(STATISTICS))), F.lit(0.0)).alias("distance"))
 
 
-def _core(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of each group whose distance is among the smallest ``CORE`` share."""
+def _core(rows: DataFrame, keys: list[str], side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of each group whose distance is among the smallest ``CORE`` share. ``side``
+    marks tables of a row or two for each group for their join."""
     limits = rows.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
-    return rows.join(limits, keys).where(F.col("distance") <= F.col("limit")).drop("limit", "distance")
+    return rows.join(side(limits), keys).where(F.col("distance") <= F.col("limit")).drop("limit", "distance")
 
 
 def normal_ranges(vectors: DataFrame) -> DataFrame:
@@ -120,17 +124,20 @@ def normal_ranges(vectors: DataFrame) -> DataFrame:
     distance give the final estimate, which half of them would give less exactly."""
     keys = ["stratum", "start"]
     middle = vectors.groupBy("stratum").agg(*(F.percentile_approx(x, 0.5, 10_000).alias(f"m{i}") for i, x in enumerate(STATISTICS)))
+    middle = written(middle, "statistic_medians")
+    # Groups are few beside their texts, which then needn't be shuffled to meet them.
+    side = F.broadcast if middle.count() * GROUP_BYTES <= storage.BROADCAST_BYTES else lambda table: table
     scaled = [F.abs(F.col(x) - F.col(f"m{i}")) / s for i, (x, s) in enumerate(zip(STATISTICS, LEAST_SPREAD))]
     starts = F.explode(F.array(F.struct(F.lit(0).alias("start"), sum(scaled[1:], scaled[0]).alias("distance")),
                                F.struct(F.lit(1).alias("start"), (scaled[1] + scaled[2]).alias("distance"))))
-    both = vectors.join(middle, "stratum").select("stratum", *STATISTICS, starts.alias("s")).select("stratum", "s.start", *STATISTICS, "s.distance")
-    estimates = written(_estimate(_core(both, keys), keys), "normal_ranges")
+    both = vectors.join(side(middle), "stratum").select("stratum", *STATISTICS, starts.alias("s")).select("stratum", "s.start", *STATISTICS, "s.distance")
+    estimates = written(_estimate(_core(both, keys, side), keys), "normal_ranges")
     doubled = vectors.select("stratum", *STATISTICS, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
     for _ in range(STEPS):
-        estimates = written(_estimate(_core(_distance(doubled, estimates, keys), keys), keys), "normal_ranges")
+        estimates = written(_estimate(_core(_distance(doubled, side(estimates), keys), keys, side), keys), "normal_ranges")
     columns = [c for c in estimates.columns if c not in keys]
     best = estimates.groupBy("stratum").agg(F.min_by(F.struct(*columns), "log_det").alias("best")).select("stratum", "best.*")
-    near = _distance(vectors, best, ["stratum"]).where(F.col("distance") <= _normal_distance(NORMAL, len(STATISTICS)))
+    near = _distance(vectors, side(best), ["stratum"]).where(F.col("distance") <= _normal_distance(NORMAL, len(STATISTICS)))
     return written(_estimate(near, ["stratum"], NORMAL), "normal_ranges")
 
 
@@ -160,5 +167,5 @@ def flag_outliers(docs: DataFrame, normal_share: float = 1 - 1e-5) -> DataFrame:
     vectors = written(rows.join(known, "stratum").select("stratum", "text_hash", *STATISTICS).distinct().drop("text_hash"), "statistic_vectors")
 
     limit = _normal_distance(normal_share, len(STATISTICS))
-    judged = _distance(rows.select("doc_id", "stratum", *counts, *STATISTICS), normal_ranges(vectors), ["stratum"], "left")
+    judged = _distance(rows.select("doc_id", "stratum", *counts, *STATISTICS), storage.measured(normal_ranges(vectors), GROUP_BYTES), ["stratum"], "left")
     return judged.select("doc_id", *counts, "distance", F.coalesce(F.col("distance") > limit, F.lit(False)).alias("outlier"))
