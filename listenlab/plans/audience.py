@@ -1,9 +1,9 @@
-"""The audience as a whole: how long listeners stay, how many are active, who they are by
-country, age and month, and panels drawn from them."""
+"""The audience as a whole: how long listeners stay and who is about to leave, how many are
+active, who they are by country, age and month, and panels drawn from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from listenlab.functions.hashing import unit_draw
@@ -22,6 +22,10 @@ NO_TIME = "1970-01-01"
 AWAY_DAYS = 28
 WINDOW_DAYS = 28
 PANEL_SIZE = 20
+# Forecasts made, one for each span of AWAY_DAYS back from the log's last day.
+FORECASTS = 14
+# A group of listeners is trusted like this many observations of listeners at large.
+PRIOR_LISTENERS = 5
 
 
 def listener_retention(plays: DataFrame, away_days: int = AWAY_DAYS) -> DataFrame:
@@ -44,6 +48,42 @@ def listener_retention(plays: DataFrame, away_days: int = AWAY_DAYS) -> DataFram
     return counted.select("week", "at_risk", "left_now", F.product(1 - F.col("left_now") / F.col("at_risk")).over(earlier).alias("retained"))
 
 
+def lapse_forecast(plays: DataFrame, forecasts: int = FORECASTS, away_days: int = AWAY_DAYS) -> DataFrame:
+    """How likely each active listener is to play nothing in the next ``away_days``, and
+    whether that came true; ``lapsed`` is NULL for the last forecast, made on the log's end.
+
+    The log is cut into spans of ``away_days``, counted back from its last day. Who played
+    in a span gets a forecast on its last day: the share that lapsed among listeners with
+    about as many active days, and as long without a play by then, in all spans whose
+    outcome was known. Small groups lean towards the overall share."""
+    days = sinks.write_and_reload(with_day(plays).select("user_id", "day").distinct(), fresh_path(plays.sparkSession, "active_days"))
+    end = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    # Span 0 is the latest. A listener's spans are bounded by the calendar, whatever they play.
+    ago = F.datediff(end, "day")
+    heard = not_null(days, "user_id").where(F.col("day") != F.lit(NO_TIME).cast("date"))
+    spans = heard.groupBy("user_id", F.floor(ago / away_days).cast("int").alias("span")).agg(F.count(F.lit(1)).alias("days"), F.min(ago % away_days).alias("quiet"))
+    next_span = F.lag("span").over(Window.partitionBy("user_id").orderBy("span"))
+    lapsed = F.when(F.col("span") > 0, F.coalesce(next_span != F.col("span") - 1, F.lit(True)))
+    spans = sinks.write_and_reload(
+        spans.select("user_id", "span", F.floor(F.log2("days")).alias("activity"), F.floor(F.log2(F.col("quiet") + 1)).alias("silence"), lapsed.alias("lapsed")),
+        fresh_path(plays.sparkSession, "active_spans"))
+
+    # From here on there is a row for each span and kind of listener, a few for each month.
+    kind = ["activity", "silence"]
+    seen = spans.groupBy("span", *kind).agg(F.count(F.lit(1)).alias("n"), F.count_if("lapsed").alias("gone"))
+    order = F.col("span").desc()
+    everyone = Window.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    alike = Window.partitionBy(*kind).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
+    def known(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    overall = (known("gone", everyone) + 1) / (known("n", everyone) + 2)
+    chance = (known("gone", alike) + PRIOR_LISTENERS * overall) / (known("n", alike) + PRIOR_LISTENERS)
+    return spans.where(F.col("span") < forecasts).join(seen.select("span", *kind, chance.alias("probability")), ["span", *kind]).select(
+        F.date_sub(end, F.col("span") * away_days).alias("cutoff"), "user_id", "lapsed", "probability")
+
+
 def rolling_active_listeners(plays: DataFrame, window_days: int = WINDOW_DAYS, lg_k: int = HLL_LG_K) -> DataFrame:
     """For each day, estimated distinct listeners and exact plays of the ``window_days`` that
     end with it. Days without plays have a row if their window holds any.
@@ -90,6 +130,11 @@ def listener_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return listener_retention(tables.read_listens(spark, tables_dir))
 
 
+def lapse_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`lapse_forecast` over the log in ``tables_dir``."""
+    return lapse_forecast(tables.read_listens(spark, tables_dir))
+
+
 def rolling_active_listeners_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`rolling_active_listeners` over the log in ``tables_dir``."""
     return rolling_active_listeners(tables.read_listens(spark, tables_dir))

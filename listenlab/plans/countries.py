@@ -124,6 +124,12 @@ def unmatched_countries(profiles: DataFrame, country_names: DataFrame, country_c
     return checked.select("country", "users", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def listener_countries(profiles: DataFrame, country_names: DataFrame, country_codes: DataFrame, world: DataFrame) -> DataFrame:
+    """``(user_id, iso_a3)`` for every map country that a profile row of the listener reaches."""
+    codes = attach_bounded(_resolve_by_names(profiles.where(F.col("id").isNotNull()), country_names), alpha2_to_alpha3(country_codes), "iso_a2")
+    return attach_bounded(codes, world.select("iso_a3"), "iso_a3").select(F.col("id").alias("user_id"), "iso_a3").distinct()
+
+
 def signature_artists(plays: DataFrame, profiles: DataFrame, country_names: DataFrame, country_codes: DataFrame,
                       world: DataFrame, n: int = 10) -> DataFrame:
     """Each map country's ``n`` artists with the most listeners beyond what the artist's
@@ -134,8 +140,7 @@ def signature_artists(plays: DataFrame, profiles: DataFrame, country_names: Data
     share of all listeners times the artist's listeners. Only artists above it are listed,
     ties by id. Plays are cut to distinct (listener, artist) pairs before any join."""
     heard = not_null(plays, "user_id").select("user_id", "artist_id").distinct()
-    codes = attach_bounded(_resolve_by_names(profiles.where(F.col("id").isNotNull()), country_names), alpha2_to_alpha3(country_codes), "iso_a2")
-    places = attach_bounded(codes, world.select("iso_a3"), "iso_a3").select(F.col("id").alias("user_id"), "iso_a3").distinct()
+    places = listener_countries(profiles, country_names, country_codes, world)
     placed = places.join(heard.select("user_id").distinct(), "user_id", "left_semi")
     listeners = placed.select("user_id").distinct()
 

@@ -203,8 +203,9 @@ def merge_listen_drops(spark: SparkSession, lines: DataFrame, log_path: str, run
 
 # Runners --------------------------------------------------------------------------------
 
-def _write_split(df: DataFrame, path: str) -> DataFrame:
-    """With the schema given, so that a table without rows can be read back."""
+def write_split(df: DataFrame, path: str) -> DataFrame:
+    """Write classified rows as one table partitioned by outcome, and return it; read
+    with the schema given, so that a table without rows can be read back."""
     df.write.partitionBy("outcome").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -213,14 +214,14 @@ def load_listens_job(spark: SparkSession, tables_dir: str, out_path: str | None
     """Type the play log and write it, with its quarantine, as one table partitioned by
     outcome. Returns the typed rows."""
     path = out_path or fresh_path(spark, "listens_typed")
-    return typed_listens(_write_split(classify_listens(tables.read_listens(spark, tables_dir)), path))
+    return typed_listens(write_split(classify_listens(tables.read_listens(spark, tables_dir)), path))
 
 
 def parse_listen_lines_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Parse the delivered raw lines and write them, with the quarantine, as one table
     partitioned by outcome. Returns the parsed rows."""
     path = out_path or fresh_path(spark, "listen_lines_parsed")
-    return parsed_lines(_write_split(classify_lines(tables.read_listen_lines(spark, tables_dir)), path))
+    return parsed_lines(write_split(classify_lines(tables.read_listen_lines(spark, tables_dir)), path))
 
 
 def late_deliveries_report(spark: SparkSession, tables_dir: str) -> DataFrame:

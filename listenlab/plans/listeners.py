@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.functions.text import age_bucket
-from listenlab.functions.time import play_day, signup_date
+from listenlab.functions.time import WEEK_DAYS, play_day, signup_date, week_end
 from listenlab.operators.aggregates import (count_rows, leaders_with_ties, not_null, one_label_per_key,
                                             top_n_per_group)
 from listenlab.operators.joins import with_profiles
-from listenlab.operators.sessions import epoch_seconds, sessionize
+from listenlab.operators.sessions import epoch_seconds, session_bounds, sessionize
 from listenlab.plans.ingest import PLAY_TIME_SQL, load_listens
 from listenlab.sources import tables
 
 TOP_PER_GROUP = 10
 SESSION_GAP_SECONDS = 30 * 60
+WEEK_SECONDS = WEEK_DAYS * 24 * 60 * 60
 
 
 def user_listening_summary(plays: DataFrame) -> DataFrame:
@@ -113,6 +114,23 @@ def session_length_histogram(plays: DataFrame, bucket_minutes: int = SESSION_BUC
         F.count(F.lit(1)).alias("sessions"), F.sum("plays").cast("long").alias("plays"))
 
 
+def weekly_session_hours(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Hours that each listener spent in sessions, per week from Thursday to Thursday (UTC).
+
+    A session lasts from its first to its last play, so one play alone takes no time, but
+    its week still has a row. A session that crosses into another week is divided there."""
+    bounds = session_bounds(load_listens(plays), gap_seconds=gap_seconds).select(
+        "user_id", epoch_seconds("session_start").alias("start"), epoch_seconds("session_end").alias("end"))
+    # Seconds count from a Thursday. A pause is far shorter than a week, so every week
+    # between the first and the last play holds one.
+    first, last = (F.floor(F.col(c) / WEEK_SECONDS) for c in ("start", "end"))
+    week = F.col("week")
+    seconds = F.least("end", (week + 1) * WEEK_SECONDS) - F.greatest("start", week * WEEK_SECONDS)
+    weeks = bounds.select("*", F.explode(F.sequence(first, last)).alias("week")).groupBy("user_id", "week").agg(F.sum(seconds).alias("seconds"))
+    start = F.date_from_unix_date((week * WEEK_DAYS).cast("int"))
+    return weeks.select("user_id", start.alias("week_start"), week_end(start).alias("week_end"), (F.col("seconds") / 3600).alias("hours"))
+
+
 # Runners --------------------------------------------------------------------------------
 
 def _listens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +191,11 @@ def listening_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return listening_sessions(_listens(spark, tables_dir))
 
 
+def weekly_session_hours_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run :func:`weekly_session_hours` over the tables in ``tables_dir``."""
+    return weekly_session_hours(_listens(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, over views named after the tables) -------------------------------
 
 _DAY = ("CASE WHEN regexp_matches(substr(ts, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
@@ -259,3 +282,12 @@ SELECT CAST(floor(date_diff('second', session_start, session_end) / 600) * 10 AS
        count(*) AS sessions, CAST(sum(plays) AS BIGINT) AS plays
 FROM s GROUP BY 1
 """
+
+WEEKLY_SESSION_HOURS_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL}),
+     w AS (SELECT user_id, session_start, session_end,
+                  unnest(generate_series(time_bucket(INTERVAL 7 DAY, session_start, TIMESTAMP '1970-01-01'), session_end, INTERVAL 7 DAY)) AS week FROM s)
+SELECT user_id, CAST(week AS DATE) AS week_start, CAST(week AS DATE) + 7 AS week_end,
+       sum(date_diff('second', greatest(session_start, week), least(session_end, week + INTERVAL 7 DAY))) / 3600 AS hours
+FROM w GROUP BY user_id, week
+"""

@@ -122,14 +122,33 @@ def song_members(plays: DataFrame) -> DataFrame:
         F.coalesce("component", "node").alias("song"), "track_id", *name, "plays")
 
 
-def unify_songs(members: DataFrame) -> DataFrame:
-    """One row per song of :func:`song_members`: its smallest id and name, how many of
+def song_labels(members: DataFrame) -> DataFrame:
+    """One row per ``song`` of :func:`song_members`: its smallest id and name, how many of
     each it has, and its plays."""
     name = F.min(F.when(F.col("artist_name").isNotNull(), F.struct("artist_name", "track_name")))
     return members.groupBy("song").agg(
         F.min("track_id").alias("track_id"), name.alias("name"), F.count("track_id").alias("track_ids"),
         F.count("artist_name").alias("names"), F.sum("plays").alias("plays")).select(
-        "track_id", "name.artist_name", "name.track_name", "track_ids", "names", "plays")
+        "song", "track_id", "name.artist_name", "name.track_name", "track_ids", "names", "plays")
+
+
+def unify_songs(members: DataFrame) -> DataFrame:
+    """The songs of :func:`song_members` by their labels alone."""
+    return song_labels(members).drop("song")
+
+
+def labelled_songs(plays: DataFrame, members: DataFrame) -> DataFrame:
+    """``plays`` with ``track_id``, ``artist_name`` and ``track_name`` replaced by those of
+    the song they belong to; NULL for plays with neither an id nor a name."""
+    def spelling(track: Column, artist: Column, title: Column) -> Column:
+        named = artist.isNotNull() & title.isNotNull()
+        return F.to_json(F.when(track.isNotNull(), F.array(track)).when(named, F.array(artist, title)))
+
+    labels = ["track_id", "artist_name", "track_name"]
+    known = members.select("song", spelling(*(F.col(c) for c in labels)).alias("_spelling"))
+    known = known.join(song_labels(members).select("song", *labels), "song").drop("song")
+    track = F.when(strip_space("track_id") != "", F.col("track_id"))
+    return plays.withColumn("_spelling", spelling(track, *_clean_name())).drop(*labels).join(known, "_spelling", "left").drop("_spelling")
 
 
 def similar_titles(plays: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
