@@ -16,6 +16,9 @@ from listenlab.llm.storage import measured, written
 #: replaced, wherever those are, one of the two masks still matches.
 MASKS = ((0, 1, 4, 6), (0, 2, 3, 4, 5))
 
+#: The same for items too short for those. They count only as they stand, so one will do.
+SHORT_MASKS = ((0, 1, 2, 4),)
+
 #: Most seeds of a benchmark whose surroundings are copied to every executor; a row takes
 #: about 500 bytes.
 COPIED_SEEDS = 50_000
@@ -30,7 +33,7 @@ def _word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str) -> Column:
+def _seeds(words: str, masks: tuple[tuple[int, ...], ...]) -> Column:
     """For each mask in turn, one hash for each word; at the end of a text it has fewer
     words, which verification sorts out."""
     places = F.sequence(F.lit(0), F.size(words) - 1)
@@ -38,16 +41,16 @@ def _seeds(words: str) -> Column:
     def under(number: int, mask: tuple[int, ...]) -> Column:
         return F.transform(places, lambda i: F.xxhash64(F.lit(number), *(F.get(words, i + step) for step in mask)))
 
-    return F.concat(*(under(number, mask) for number, mask in enumerate(MASKS)))
+    return F.concat(*(under(number, mask) for number, mask in enumerate(masks)))
 
 
-def _surroundings(items: DataFrame, passage_words: int) -> DataFrame:
+def _surroundings(items: DataFrame, passage_words: int, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """A row for each seed of the items: ``near``, the words of all passages that hold the
     seed's first word, ``before``, how many of them precede it, and the passages' ``length``."""
     n = F.size("words")
     length, at = F.least(n, F.lit(passage_words)), F.col("item_at") % n
     before = F.least(at, length - 1)
-    return (items.select("item_id", "words", F.posexplode_outer(_seeds("words")).alias("item_at", "seed"))
+    return (items.select("item_id", "words", F.posexplode_outer(_seeds("words", masks)).alias("item_at", "seed"))
             .select("item_id", "item_at", "seed", F.slice("words", at - before + 1, before + length).alias("near"), before.alias("before"), length.alias("length")))
 
 
@@ -57,7 +60,7 @@ def _filter_place(seed: str) -> tuple[Column, Column]:
     return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
 
-def _hits(hashed: DataFrame, index: DataFrame) -> DataFrame:
+def _hits(hashed: DataFrame, index: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """The words of each document beside the surroundings of every seed that it shares with a
     benchmark of any size.
 
@@ -65,38 +68,23 @@ def _hits(hashed: DataFrame, index: DataFrame) -> DataFrame:
     them are shuffled; the words are fetched for the documents that are left."""
     word, bit = _filter_place("seed")
     known = index.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    seeds = hashed.select("doc_id", _seeds("words").alias("seeds")).select("doc_id", F.posexplode_outer("seeds").alias("at", "seed"))
+    seeds = hashed.select("doc_id", _seeds("words", masks).alias("seeds")).select("doc_id", F.posexplode_outer("seeds").alias("at", "seed"))
     possible = seeds.withColumns({"word": word, "bit": bit}).join(F.broadcast(known), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
     shared = written(possible.select("doc_id", "at", "seed").join(index, "seed").drop("seed", "item_at"), "shared_seeds")
     return hashed.join(shared, "doc_id")
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, passage_words: int = 24, min_words: int = 8) -> DataFrame:
-    """One row for each document and benchmark item that overlap: ``doc_id``, ``item_id``,
-    ``share`` of the best passage's words that the document holds in place, and
-    ``first_word``, where that passage starts among the document's words.
-
-    A passage is a whole item or, of longer ones, any ``passage_words`` words in a row,
-    wherever they start; it counts from ``min_share`` equal words on. Case and punctuation
-    don't matter. Items under ``min_words`` words are no evidence and are not searched.
-    NULL texts have no words, rows without an id are left out, repeated rows report once,
-    and clean documents have no row. Other columns are not read.
-
-    What each executor holds doesn't grow with the benchmark, nor does the number of passes
-    over the documents: one for small benchmarks, two for all others."""
-    items = benchmark.where("item_id is not null").select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= min_words)
-    items = written(items, "benchmark_items")
+def _overlaps(hashed: DataFrame, items: DataFrame, masks: tuple[tuple[int, ...], ...], min_share: float, passage_words: int) -> DataFrame:
+    """Documents and items that share a seed and hold a passage with ``min_share`` equal words."""
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-
+    index = _surroundings(items, passage_words, masks)
     # The outer form of explode, and the share tested after grouping, keep Spark from moving
     # these array functions into the scan's filter or the join, where they'd run per word.
-    hashed = docs.where("doc_id is not null and text is not null").select("doc_id", _word_hashes("text").alias("words"))
-    index = _surroundings(items, passage_words)
-    if total * len(MASKS) <= COPIED_SEEDS:
-        probes = hashed.select("doc_id", "words", _seeds("words").alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
+    if total * len(masks) <= COPIED_SEEDS:
+        probes = hashed.select("doc_id", "words", _seeds("words", masks).alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
         hits = probes.join(F.broadcast(index.drop("item_at")), "seed")
     else:
-        hits = _hits(hashed, written(index, "benchmark_seeds"))
+        hits = _hits(hashed, written(index, "benchmark_seeds"), masks)
 
     def equal(start: Column | int, length: Column) -> Column:
         return F.size(F.filter(F.sequence(F.lit(0) + start, start + length - 1), lambda i: F.get("words", F.col("first") + i) == F.get("near", i)))
@@ -112,6 +100,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
             .select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word")))
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, passage_words: int = 24, min_words: int = 8) -> DataFrame:
+    """One row for each document and benchmark item that overlap: ``doc_id``, ``item_id``,
+    ``share`` of the best passage's words that the document holds in place, and
+    ``first_word``, where that passage starts among the document's words.
+
+    A passage is a whole item or, of longer ones, any ``passage_words`` words in a row,
+    wherever they start; it counts from ``min_share`` equal words on. Case and punctuation
+    don't matter. Items under ``min_words`` words count only word for word, and those
+    under five are no evidence and are not searched. Of items that share an id, each is
+    searched and the best passage reported. NULL texts have no words, rows without an id
+    are left out, repeated rows report once, and clean documents have no row. Other
+    columns are not read.
+
+    What each executor holds doesn't grow with the benchmark, nor does the number of passes
+    over the documents: one for small benchmarks, two for all others, and as many again if
+    there are items under ``min_words`` words."""
+    shortest = 1 + max(max(mask) for mask in SHORT_MASKS)
+    items = benchmark.where("item_id is not null").select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= shortest)
+    items = written(items, "benchmark_items")
+    hashed = docs.where("doc_id is not null and text is not null").select("doc_id", _word_hashes("text").alias("words"))
+    found = _overlaps(hashed, items.where(F.size("words") >= min_words), MASKS, min_share, passage_words)
+    short = items.where(F.size("words") < min_words)
+    if short.isEmpty():
+        return found
+    exact = found.union(_overlaps(hashed, short, SHORT_MASKS, 1.0, passage_words))
+    best = F.max(F.struct("share", (-F.col("first_word")).alias("early"))).alias("best")
+    return exact.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word"))
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns. Rows without
     an id stay."""

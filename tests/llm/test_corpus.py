@@ -71,6 +71,23 @@ def test_substituted_passages_are_found(spark):
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copied", [0, 50_000])
+def test_short_items_count_word_for_word(spark, monkeypatch, copied):
+    monkeypatch.setattr(decontamination, "COPIED_SEEDS", copied)
+    draw, rows, leaks = random.Random(8), [], set()
+    items = [(n, prose(draw, n)) for n in range(3, 10)]
+    for n, text in items:
+        changed = text.split()
+        changed[draw.randrange(n)] = "other"
+        for i, held in enumerate((text, " ".join(changed))):
+            # At a text's start, inside and at its end.
+            rows += [(100 * n + 10 * i + at, f"{prose(draw, before)} {held} {prose(draw, after)}", "en", "s") for at, (before, after) in enumerate([(0, 9), (9, 9), (9, 0)])]
+            leaks |= {(100 * n + 10 * i + at, n) for at in range(3)} if n >= (8 if i else 5) else set()
+    found = decontamination.contaminated(docs_of(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == leaks and len(found) == len(leaks)
+    assert all(r.share == 1 and r.first_word == (9 if r.doc_id % 10 else 0) for r in found if r.doc_id % 100 < 10)
+
+
 @pytest.mark.parametrize("n", range(8, 25))
 def test_a_mask_matches_whichever_fifth_is_replaced(n):
     places = [sum(1 << start + step for step in mask) for mask in decontamination.MASKS for start in range(n - max(mask))]
