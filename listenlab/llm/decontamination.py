@@ -8,6 +8,9 @@ around it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from listenlab.llm.storage import measured, written
@@ -129,6 +132,73 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8,
     return exact.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word"))
 
 
+#: Masks by the least and most words of the items that they find with up to a fifth of the
+#: words replaced, which is none below five words; 8 stands for all longer items too.
+ITEM_MASKS = (((1, 1), (0,)), ((2, 2), (0, 1)), ((3, 3), (0, 1, 2)), ((4, 4), (0, 1, 2, 3)),
+              ((5, 7), (0, 1, 3)), ((5, 7), (0, 2, 3)), *(((8, 8), mask) for mask in MASKS))
+
+
+def held_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row for each document and benchmark item that it holds as a whole: ``doc_id``,
+    ``item_id`` and ``share``, the item's words that the document has in place, 0.8 or more.
+
+    The item's words lie beside the document's, from any word on; words that stick out at
+    either end are not in place. Words are runs of letters, marks and digits, whatever their
+    case. Items of any length count. NULL texts and texts without words have no rows, nor do
+    rows without an id; of rows that share an id the best share is given. Other columns are
+    not read.
+
+    Every long item that is in place to four fifths has a part of 8 to 24 words that is, so
+    the masks of ``contaminated`` find it."""
+    def hashed(text: str) -> Column:
+        words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{Nd}]+"), "")
+        return F.transform(words, lambda w: F.xxhash64(w))
+
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", hashed("text").alias("item")).where(F.size("item") > 0)
+    items = written(items.distinct().withColumn("item_key", F.xxhash64("item")), "benchmark_items")
+    n, n_words = F.size("item"), F.size("words")
+    capped = F.least(n, F.lit(8))  # longer items share their masks
+    lengths = items.agg(F.collect_set(capped)).first()[0] or [8]
+    used = [(low, high, mask) for (low, high), mask in ITEM_MASKS if any(low <= x <= high for x in lengths)]
+    masks = tuple(mask for *_, mask in used)
+
+    number, before = F.floor(F.col("at") / n), F.col("at") % n
+    fits = [(number == i) & capped.between(low, high) & (before + max(mask) < n) for i, (low, high, mask) in enumerate(used)]
+    index = (items.select("item_key", "item", F.posexplode_outer(_seeds("item", masks)).alias("at", "seed"))
+             .where(reduce(or_, fits)).select("seed", "item_key", before.alias("before")).distinct())
+    index = written(index, "benchmark_seeds")
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", hashed("text").alias("words"))
+    if index.count() <= COPIED_SEEDS:
+        seeds = texts.select("doc_id", "words", _seeds("words", masks).alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
+        hits = seeds.join(F.broadcast(index), "seed")
+    else:
+        hits = _hits(texts, index, masks)
+
+    first = F.col("at") % n_words - F.col("before")
+    in_place = F.size(F.filter(F.transform("item", lambda w, i: w == F.get("words", F.col("first") + i)), lambda same: same))
+    return (hits.select("doc_id", "words", "item_key", first.alias("first"))
+            .join(measured(items, 8 * n + 32), "item_key")
+            .select("doc_id", "item_id", (in_place / n).alias("share"))
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")).where("share >= 0.8"))
+
+
+#: The items that ``held_items`` finds, by counting equal words at every position.
+HELD_ITEMS_SQL = r"""
+WITH doc_words AS (
+  SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS at
+  FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{Nd}]+') AS words FROM documents)
+), item_words AS (
+  SELECT item, item_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS at
+  FROM (SELECT row_number() OVER () AS item, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{Nd}]+') AS words FROM benchmark)
+), beside AS (
+  SELECT doc_id, item_id, count(*) / n AS share
+  FROM doc_words d JOIN item_words i USING (word)
+  GROUP BY doc_id, item_id, item, n, d.at - i.at
+)
+SELECT doc_id, item_id, max(share) AS share FROM beside GROUP BY doc_id, item_id HAVING max(share) >= 0.8
+"""
+
+
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns. Rows without
     an id stay."""

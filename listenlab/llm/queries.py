@@ -108,6 +108,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def benchmark_items_held(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold four fifths or more of a whole benchmark item, in place."""
+    return decontamination.held_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near-duplicates."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))

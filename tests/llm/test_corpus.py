@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from listenlab.llm import decontamination, packing, quality, queries, sharding
+from tests.conftest import as_multiset, duck_views
 
 
 def prose(draw, n, letters="abcdefghij"):
@@ -137,6 +138,33 @@ def test_leaks_match_comparing_every_passage(spark, monkeypatch, copied):
     assert {(r.doc_id, r.item_id): r.share for r in rows} == pytest.approx(expected) and 15 < len(expected) < 60
 
 
+@pytest.mark.parametrize("copied", [0, 50_000])
+def test_held_items_match_every_position(spark, monkeypatch, copied):
+    monkeypatch.setattr(decontamination, "COPIED_SEEDS", copied)
+    draw = random.Random(9)
+    items = [(n, prose(draw, n)) for n in (*range(1, 13), 20, 25, 37, 60)]
+    docs = []
+    for i in range(160):
+        words = items[i % len(items)][1].upper().split()
+        for at in draw.sample(range(len(words)), draw.randint(0, len(words) // 5 + i % 2)):
+            words[at] = "other"
+        cut = draw.choice([0, 0, len(words) // 10])  # the item sticks out at either end
+        ends = [prose(draw, draw.randint(1, 12)) if not cut or draw.random() < 0.5 else "" for _ in range(2)]
+        docs.append((i, " ".join([ends[0], *words[cut : len(words) - draw.choice([0, cut])], ends[1]])))
+    expected = leaks_by_hand(docs, items, most=60)
+    odd = [(900, None), (901, ""), (902, "?!"), (None, items[9][1]), docs[0]]
+    benchmark = spark.createDataFrame([*items, items[3], (70, None), (71, "..."), (None, "of")], "item_id long, text string")
+    rows = decontamination.held_items(docs_of(spark, [(*d, "en", "s") for d in docs + odd]), benchmark).collect()
+    assert len(rows) == len(expected) and {(r.doc_id, r.item_id): r.share for r in rows} == pytest.approx(expected)
+    assert 80 < len(expected) and {item for _, item in expected} == {n for n, _ in items}
+    assert decontamination.held_items(docs_of(spark, [(1, "of", "en", "s")]), benchmark.limit(0)).count() == 0
+
+
+def test_held_items_match_their_sql(spark, small_tables_dir):
+    rows = queries.benchmark_items_held(spark, small_tables_dir).collect()
+    assert rows and as_multiset(rows) == as_multiset(duck_views(small_tables_dir).sql(decontamination.HELD_ITEMS_SQL).fetchall())
+
+
 def test_shards_are_even_and_gapless(spark):
     draw = random.Random(4)
     rows = [(i, prose(draw, draw.randint(1, 60)), "en", "s") for i in range(2000)]
