@@ -81,8 +81,9 @@ def _overlaps(hashed: DataFrame, items: DataFrame, masks: tuple[tuple[int, ...],
     """Documents and items that share a seed and hold a passage with ``min_share`` equal words."""
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     index = _surroundings(items, passage_words, masks)
-    # The outer form of explode, and the share tested after grouping, keep Spark from moving
-    # these array functions into the scan's filter or the join, where they'd run per word.
+    # The outer form of explode keeps Spark from moving these array functions into the scan's
+    # filter or the join, where they'd run per word. The share is tested right behind one, so
+    # that only passages which count are sorted for grouping, not every shared seed.
     if total * len(masks) <= COPIED_SEEDS:
         probes = hashed.select("doc_id", "words", _seeds("words", masks).alias("seeds")).select("doc_id", "words", F.posexplode_outer("seeds").alias("at", "seed"))
         hits = probes.join(F.broadcast(index.drop("item_at")), "seed")
@@ -97,9 +98,9 @@ def _overlaps(hashed: DataFrame, items: DataFrame, masks: tuple[tuple[int, ...],
     passages = F.transform(starts, lambda s: F.struct((equal(s, F.col("length")) / F.col("length")).alias("share"), (-F.col("first") - s).alias("early")))
     best_near = F.when(equal(0, F.size("near")) / F.col("length") >= min_share, F.array_max(passages))
     return (hits.select("doc_id", "item_id", "words", "near", "length", (F.col("at") % F.size("words") - F.col("before")).alias("first"))
-            .select("doc_id", "item_id", best_near.alias("best"))
-            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+            .select("doc_id", "item_id", F.explode_outer(F.array(best_near)).alias("best"))
             .where(F.col("best.share") >= min_share)
+            .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
             .select("doc_id", "item_id", "best.share", (-F.col("best.early")).alias("first_word")))
 
 

@@ -97,6 +97,15 @@ def test_a_mask_matches_whichever_fifth_is_replaced(n):
         assert any(not place & bits for place in places), replaced
 
 
+def test_only_passages_that_count_are_grouped(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "doc_id long, text string")
+    plan = decontamination.contaminated(docs, spark.createDataFrame([(1, "one two three four five six seven eight")], "item_id long, text string"))
+    lines = plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shares = [i for i, line in enumerate(lines) if "Filter" in line and ".share" in line]
+    assert shares and min(shares) > next(i for i, line in enumerate(lines) if "Aggregate [doc_id" in line)
+    assert [tuple(r) for r in plan.collect()] == [(1, 1, 1.0, 0)]
+
+
 def test_excerpts_are_found_wherever_they_start(spark):
     draw = random.Random(7)
     words = prose(draw, 70, "abcdefghijklmnop").split()
