@@ -142,3 +142,20 @@ def test_blank_profiles_stay(spark, tmp_path):
     nothing = (None,) * 5
     assert as_multiset(text.read_profiles_tsv(spark, str(tmp_path)).collect()) == as_multiset(
         [nothing] * 4 + [("a", "m", None, " ", None), ("b", "m", None, " ", None)])
+
+
+def test_csv_files_stay_small_whatever_the_partition(spark):
+    path = f"{tempfile.mkdtemp()}/csv"
+    df = spark.createDataFrame(ODD_ROWS * 3, schemas.PLAYS).coalesce(1)
+    sinks.write_csv(df, path, header=True, file_rows=5)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert as_multiset(sinks.read_csv_exact(spark, path, schemas.PLAYS, header=True).collect()) == as_multiset(ODD_ROWS * 3)
+
+
+def test_rows_are_split_by_outcome_without_sorting_them(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("a write by partition sorts all rows of a task")
+
+    monkeypatch.setattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy", refused)
+    rows = ingest.classify_listens(spark.createDataFrame(ODD_ROWS, schemas.PLAYS))
+    assert as_multiset(ingest.write_split(rows, f"{tempfile.mkdtemp()}/split").collect()) == as_multiset(rows.collect())
