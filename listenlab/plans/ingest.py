@@ -1,9 +1,8 @@
 """Ingest jobs: typing the log, parsing raw delivered lines, removing repeated deliveries
 and merging new drops into the log table.
 
-Jobs that split rows into accepted and quarantined write both in one pass, as one table
-partitioned by ``outcome``; readers take the partition they need and Spark prunes the
-other folder."""
+Jobs that split rows into accepted and quarantined write both as one table partitioned by
+``outcome``; readers take the partition they need and Spark prunes the other folder."""
 
 from __future__ import annotations
 
@@ -155,6 +154,7 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(list(schemas.PLAYS.fields) + [T.StructField(LOG_PARTITION, T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
+
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """``rows`` whose six columns match none in ``seen`` (NULL equal to NULL). Both carry their
     ``log_month``, and ``seen`` holds no row twice.
@@ -166,7 +166,6 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return left.join(right, equal, "left_anti").drop("_hash")
 
 
-
 def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Parsed lines whose six columns match no log row (NULL equal to NULL); of equal new
     lines only the one with the smallest (source, line_no) is kept.
@@ -216,8 +215,12 @@ def merge_listen_drops(spark: SparkSession, lines: DataFrame, log_path: str, run
 
 def write_split(df: DataFrame, path: str) -> DataFrame:
     """Write classified rows as one table partitioned by outcome, and return it; read
-    with the schema given, so that a table without rows can be read back."""
-    df.write.partitionBy("outcome").parquet(path)
+    with the schema given, so that a table without rows can be read back.
+
+    Each outcome is written on its own. One write for both would sort every task's rows by
+    outcome in memory, which costs more than reading the input a second time."""
+    for outcome in (ACCEPTED, QUARANTINED):
+        df.where(F.col("outcome") == outcome).drop("outcome").write.parquet(f"{path}/outcome={outcome}")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
