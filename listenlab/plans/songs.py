@@ -62,28 +62,33 @@ def similar_artists(plays: DataFrame, size: int = TOP_PER_GROUP, min_common: int
     Every pair of artists that a listener plays is counted. A listener's artists are cut
     into chunks that meet all the others in tasks of their own, so one who plays a large
     part of the catalog holds up no task."""
+    spark = plays.sparkSession
     heard = not_null(plays, ["user_id", "artist_id"]).select("user_id", "artist_id").distinct()
     chunks = F.ceil(F.count(F.lit(1)) / ARTISTS_PER_CHUNK).cast("int")
     # An artist with fewer listeners than that has them in common with nobody.
     audiences = count_rows(heard, "artist_id", "audience").where(F.col("audience") >= min_common)
+    # Pairs are many, so numbers in the order of the ids stand for these until the end.
+    audiences = sinks.write_and_reload(audiences.orderBy("artist_id").withColumn("artist", F.monotonically_increasing_id()),
+                                       fresh_path(spark, "artist_numbers"))
     heard = sinks.write_and_reload(
-        heard.join(audiences, "artist_id")
+        heard.join(audiences, "artist_id").drop("artist_id")
         .join(heard.groupBy("user_id").agg(chunks.alias("chunks")), "user_id"),
-        fresh_path(plays.sparkSession, "artist_audiences"))
-    one = heard.select("user_id", F.pmod(F.xxhash64("artist_id"), "chunks").cast("int").alias("chunk"), "artist_id", "audience")
+        fresh_path(spark, "artist_audiences"))
+    one = heard.select("user_id", F.pmod(F.xxhash64("artist"), "chunks").cast("int").alias("chunk"), "artist", "audience")
     other = heard.select("user_id", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-                         F.col("artist_id").alias("other_id"), F.col("audience").alias("other_audience"))
-    pairs = (one.join(other, ["user_id", "chunk"]).where("artist_id < other_id")
-             .groupBy("artist_id", "other_id", "audience", "other_audience")
+                         F.col("artist").alias("other"), F.col("audience").alias("other_audience"))
+    pairs = (one.join(other, ["user_id", "chunk"]).where("artist < other")
+             .groupBy("artist", "other", "audience", "other_audience")
              .agg(F.count(F.lit(1)).alias("common_listeners")).where(F.col("common_listeners") >= min_common))
     similarity = F.col("common_listeners") / (F.col("audience") + F.col("other_audience") - F.col("common_listeners"))
     # Each pair is listed from both ends.
-    ends = F.array(F.struct(F.col("artist_id").alias("a"), F.col("other_id").alias("b")),
-                   F.struct(F.col("other_id").alias("a"), F.col("artist_id").alias("b")))
+    ends = F.array(F.struct(F.col("artist").alias("a"), F.col("other").alias("b")),
+                   F.struct(F.col("other").alias("a"), F.col("artist").alias("b")))
     listed = (pairs.select(F.explode(ends).alias("ends"), "common_listeners", similarity.alias("similarity"))
-              .select(F.col("ends.a").alias("artist_id"), F.col("ends.b").alias("similar_artist_id"), "common_listeners", "similarity"))
-    return top_n_per_group(listed, "artist_id", [F.col("similarity").desc(), F.col("common_listeners").desc(),
-                                                 F.col("similar_artist_id").asc()], size).select(
+              .select(F.col("ends.a").alias("artist"), F.col("ends.b").alias("similar"), "common_listeners", "similarity"))
+    best = top_n_per_group(listed, "artist", [F.col("similarity").desc(), F.col("common_listeners").desc(), F.col("similar").asc()], size)
+    similar = audiences.select(F.col("artist").alias("similar"), F.col("artist_id").alias("similar_artist_id"))
+    return best.join(audiences.select("artist", "artist_id"), "artist").join(similar, "similar").select(
         "artist_id", "rank", "similar_artist_id", "common_listeners", "similarity")
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from listenlab.plans import approx, charts, countries, ingest, listeners, quality, recommend, trends
+from listenlab.plans import approx, charts, countries, ingest, listeners, quality, recommend, songs, trends
 from listenlab.sources import tables
 
 
@@ -84,3 +84,7 @@ def test_time_parses_run_once_per_row(logs):
     # Three anchored patterns make one play-time parse; one pattern makes a day parse.
     assert _plan(ingest.load_listens(logs[0])).count("RLIKE") == 3
     assert _plan(trends.daily_listening_totals(logs[0])).count("RLIKE") == 1
+
+
+def test_pairs_of_artists_are_counted_by_number(logs):
+    assert re.search(r"hashpartitioning\(artist#\d+L, other#\d+L", _plan(songs.similar_artists(logs[0])))
