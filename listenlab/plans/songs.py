@@ -3,15 +3,18 @@ track and where such chains lead, and artists with a common audience."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listenlab import schemas
+from listenlab.functions.hashing import row_digest
 from listenlab.functions.text import strip_space
 from listenlab.operators.aggregates import count_rows, not_null, top_n_per_group
 from listenlab.operators.components import connected_components
 from listenlab.operators.sessions import epoch_seconds
 from listenlab.operators.spelling import CHARACTERS_PER_EDIT, looked_up_under, stored_under
-from listenlab.plans.ingest import PLAY_TIME_SQL, dedupe_listens, load_listens
+from listenlab.plans.ingest import PLAY_TIME_SQL, with_play_time
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
 
@@ -30,13 +33,17 @@ ARTISTS_PER_CHUNK = 1000
 def _follow_counts(plays: DataFrame, gap_seconds: int) -> DataFrame:
     """``(track_id, next_track_id, times)`` for every pair of plays in a row."""
     second, day = F.col("second"), F.floor(F.col("second") / DAY_SECONDS)
-    timed = load_listens(dedupe_listens(plays)).select("user_id", "track_id", epoch_seconds("played_at").alias("second"))
+    timed = with_play_time(plays.where(F.col("user_id").isNotNull())).select(
+        "user_id", "track_id", epoch_seconds("played_at").alias("second"), row_digest(*schemas.PLAY_COLUMNS).alias("row"))
     # Plays are ordered within a listener's day, so the heaviest listener is many small
     # groups. Early plays also stand at the end of the day before, whose last play they
     # may follow.
     days = F.when(F.pmod(second, F.lit(DAY_SECONDS)) < gap_seconds, F.array(day, day - 1)).otherwise(F.array(day))
     following = F.lead(F.struct("second", "track_id")).over(Window.partitionBy("user_id", "day").orderBy("second", "track_id"))
-    pairs = (timed.withColumn("day", F.explode(days)).withColumn("next", following)
+    # Repeated deliveries fall into the same day, so they are dropped where the day is put in
+    # order, and each play moves once, without its names.
+    placed = timed.withColumn("day", F.explode(days)).repartition("user_id", "day").distinct()
+    pairs = (placed.withColumn("next", following)
              .where((F.col("day") == day) & (F.col("next.second") - second <= gap_seconds))
              .select("track_id", F.col("next.track_id").alias("next_track_id")))
     return count_rows(not_null(pairs, ["track_id", "next_track_id"]), ["track_id", "next_track_id"], "times")
@@ -204,23 +211,29 @@ def central_tracks(plays: DataFrame, follow: float = FOLLOW_SHARE, error: float
 
     counted = written(_follow_counts(plays, gap_seconds), "followed_tracks")
     totals = counted.groupBy("track_id").agg(F.sum("times").alias("total"))
-    steps = written(counted.join(totals, "track_id").select(
-        "track_id", F.col("next_track_id").alias("to"), (follow * F.col("times") / F.col("total")).alias("share")), "track_steps")
-    starts = written(steps.select(F.explode(F.array("track_id", "to")).alias("track_id")).distinct().withColumn("visits", F.lit(1.0)), "walked_tracks")
+    # A number stands for each track, and the steps stay where their first track is, so that
+    # only visits move.
+    tracks = written(counted.select(F.explode(F.array("track_id", "next_track_id")).alias("track_id")).distinct()
+                     .select("track_id", F.xxhash64("track_id").alias("track")), "walked_tracks")
+    steps = (counted.join(totals, "track_id").select(
+        F.xxhash64("track_id").alias("track"), F.xxhash64("next_track_id").alias("to"), (follow * F.col("times") / F.col("total")).alias("share"))
+        .repartition("track").persist(StorageLevel.DISK_ONLY))
+    starts = tracks.select("track", F.lit(1.0).alias("visits"))
 
     def shares(visits: DataFrame) -> DataFrame:
         total = visits.agg(F.sum("visits")).first()[0]
-        return visits.select("track_id", (F.col("visits") / F.lit(total)).alias("score"))
+        return visits.select("track", (F.col("visits") / F.lit(total)).alias("score"))
 
     visits, scores, change = starts, shares(starts), 1.0
     while change > error:
         for _ in range(STEPS_PER_WRITE):
-            moved = steps.join(visits, "track_id").select(F.col("to").alias("track_id"), (F.col("visits") * F.col("share")).alias("visits"))
-            visits = moved.union(starts).groupBy("track_id").agg(F.sum("visits").alias("visits"))
+            moved = steps.join(visits, "track").select(F.col("to").alias("track"), (F.col("visits") * F.col("share")).alias("visits"))
+            visits = moved.union(starts).groupBy("track").agg(F.sum("visits").alias("visits"))
         visits, before = written(visits, "track_visits"), scores
         scores = shares(visits)
-        change = scores.join(before.withColumnRenamed("score", "before"), "track_id").agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
-    return scores
+        change = scores.join(before.withColumnRenamed("score", "before"), "track").agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+    steps.unpersist()
+    return tracks.join(scores, "track").select("track_id", "score")
 
 
 # Runs -----------------------------------------------------------------------------------

@@ -88,3 +88,15 @@ def test_time_parses_run_once_per_row(logs):
 
 def test_pairs_of_artists_are_counted_by_number(logs):
     assert re.search(r"hashpartitioning\(artist#\d+L, other#\d+L", _plan(songs.similar_artists(logs[0])))
+
+
+def test_plays_move_once_to_their_neighbours(logs):
+    assert _plan(songs._follow_counts(logs[0], songs.FOLLOW_SECONDS)).count("Exchange hashpartitioning") == 2
+
+
+def test_a_walk_over_tracks_moves_numbers(logs, monkeypatch):
+    written = {}
+    write = songs.sinks.write_and_reload
+    monkeypatch.setattr(songs.sinks, "write_and_reload", lambda df, path: written.update({path.split("/")[-2]: dict(df.dtypes)}) or write(df, path))
+    songs.central_tracks(logs[0].limit(200), error=0.1)
+    assert written["track_visits"] == {"track": "bigint", "visits": "double"}
