@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listenlab import schemas
+from listenlab.functions.hashing import row_digest
 from listenlab.functions.time import play_day, play_time
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
@@ -170,24 +171,14 @@ def new_rows_of_drop(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Parsed lines whose six columns match no log row (NULL equal to NULL); of equal new
     lines only the one with the smallest (source, line_no) is kept.
 
-    ``log`` may carry a ``log_month`` column; rows are then matched within their month,
-    so only log partitions of months present in the drop need to be read."""
-    keyed = parsed.withColumn(LOG_PARTITION, log_month())
-    if LOG_PARTITION not in log.columns:
-        log = log.withColumn(LOG_PARTITION, log_month())
-    columns = [LOG_PARTITION, *schemas.PLAY_COLUMNS]
-
-    def equal(left: DataFrame, right: DataFrame) -> Column:
-        return reduce(Column.__and__, (left[c].eqNullSafe(right[c]) for c in schemas.PLAY_COLUMNS),
-                      left[LOG_PARTITION] == right[LOG_PARTITION])
-
+    The log takes part with a digest of each row, since it is far larger than a drop."""
+    digest = row_digest(*schemas.PLAY_COLUMNS).alias("_row")
+    keyed = parsed.select("*", digest)
     # The log is first cut to rows that the drop holds, and only those are made distinct:
     # copies of one play must not all land on one task of the anti join, whose right side
     # cannot be split.
-    wanted = keyed.select(*(F.col(c).alias(c) for c in columns)).distinct()
-    known = log.select(*columns).join(wanted, equal(log, wanted), "left_semi").distinct()
-    known = known.select(*(F.col(c).alias(c) for c in columns))
-    unseen = keyed.join(known, equal(keyed, known), "left_anti")
+    known = log.select(digest).join(keyed.select("_row").distinct(), "_row", "left_semi").distinct()
+    unseen = keyed.join(known, "_row", "left_anti")
     first = unseen.groupBy(*schemas.PLAY_COLUMNS).agg(
         F.min(F.struct("source", "line_no")).alias("_first"))
     return first.select(F.col("_first.source").alias("source"), F.col("_first.line_no").alias("line_no"),

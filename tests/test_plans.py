@@ -86,6 +86,12 @@ def test_time_parses_run_once_per_row(logs):
     assert _plan(trends.daily_listening_totals(logs[0])).count("RLIKE") == 1
 
 
+def test_the_log_meets_a_drop_without_its_texts(spark, logs, tables_dir):
+    drop = ingest.parse_listen_lines(tables.read_listen_lines(spark, tables_dir))
+    joins = [line for line in _plan(ingest.new_rows_of_drop(drop, logs[0])).splitlines() if "LeftSemi" in line]
+    assert joins and not any("track_name" in line for line in joins)
+
+
 def test_pairs_of_artists_are_counted_by_number(logs):
     assert re.search(r"hashpartitioning\(artist#\d+L, other#\d+L", _plan(songs.similar_artists(logs[0])))
 
