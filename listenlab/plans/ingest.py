@@ -117,8 +117,11 @@ def late_deliveries(lines: DataFrame, drops: DataFrame, days: int = 7) -> DataFr
 # Repeated deliveries -------------------------------------------------------------------
 
 def dedupe_listens(plays: DataFrame) -> DataFrame:
-    """One row per distinct log row (all six columns, NULL equal to NULL)."""
-    return plays.select(*schemas.PLAY_COLUMNS).distinct()
+    """One row per distinct log row (all six columns, NULL equal to NULL).
+
+    Few rows are repeated, so they are dealt out before they are compared: doing it in each
+    part of the log first would hold nearly all of that part in memory."""
+    return plays.select(*schemas.PLAY_COLUMNS).repartition(*schemas.PLAY_COLUMNS).distinct()
 
 
 def duplicate_listens(plays: DataFrame) -> DataFrame:

@@ -106,3 +106,11 @@ def test_a_walk_over_tracks_moves_numbers(logs, monkeypatch):
     monkeypatch.setattr(songs.sinks, "write_and_reload", lambda df, path: written.update({path.split("/")[-2]: dict(df.dtypes)}) or write(df, path))
     songs.central_tracks(logs[0].limit(200), error=0.1)
     assert written["track_visits"] == {"track": "bigint", "visits": "double"}
+
+
+def _below_the_first_exchange(df) -> str:
+    return _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_distinct_rows_are_not_gathered_before_they_move(logs):
+    assert "HashAggregate" not in _below_the_first_exchange(ingest.dedupe_listens(logs[0]))
