@@ -125,8 +125,10 @@ def dedupe_listens(plays: DataFrame) -> DataFrame:
 
 
 def duplicate_listens(plays: DataFrame) -> DataFrame:
-    """Rows delivered two or more times, with the number of copies."""
-    return (plays.groupBy(*schemas.PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows delivered two or more times, with the number of copies.
+
+    As for :func:`dedupe_listens`, rows are dealt out before they are counted."""
+    return (plays.repartition(*schemas.PLAY_COLUMNS).groupBy(*schemas.PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

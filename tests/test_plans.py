@@ -114,3 +114,4 @@ def _below_the_first_exchange(df) -> str:
 
 def test_distinct_rows_are_not_gathered_before_they_move(logs):
     assert "HashAggregate" not in _below_the_first_exchange(ingest.dedupe_listens(logs[0]))
+    assert "HashAggregate" not in _below_the_first_exchange(ingest.duplicate_listens(logs[0]))
