@@ -16,14 +16,16 @@ _BLANK = r"(?U)^\s*$"
 def listens_quality_report(plays: DataFrame) -> DataFrame:
     """Per log column: rows, NULLs, blank values and distinct non-NULL values.
 
-    The six columns are unpivoted into (column, value) rows and reduced per distinct
+    The columns are unpivoted into (column, value) rows and reduced per distinct
     value with a map-side combine, so each column's distinct count costs one shuffle of
-    distinct values rather than one distinct aggregate per column."""
+    distinct values rather than one distinct aggregate per column. Play times are nearly all
+    different: combining them first would only hold them in memory, so they are dealt out
+    before they are counted."""
     cols = list(schemas.PLAY_COLUMNS)
     long = plays.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])).alias("_kv"))
-    per_value = long.groupBy(F.col("_kv.column").alias("column"), F.col("_kv.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols if c != "ts"])).alias("_kv"))
+    per_value = count_rows(long.select("_kv.column", "_kv.value"), ["column", "value"], "_n").unionByName(
+        count_rows(plays.select(F.col("ts").alias("value")).repartition("value"), "value", "_n").withColumn("column", F.lit("ts")))
     stats = per_value.groupBy("column").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_rows"),

@@ -115,3 +115,8 @@ def _below_the_first_exchange(df) -> str:
 def test_distinct_rows_are_not_gathered_before_they_move(logs):
     assert "HashAggregate" not in _below_the_first_exchange(ingest.dedupe_listens(logs[0]))
     assert "HashAggregate" not in _below_the_first_exchange(ingest.duplicate_listens(logs[0]))
+
+
+def test_play_times_are_not_gathered_before_they_move(logs):
+    plan = _plan(quality.listens_quality_report(logs[0]))
+    assert re.search(r"Exchange hashpartitioning\(value#\d+, \d+\), REPARTITION_BY_COL.*\n[^\n]*(Project|FileScan)", plan)
