@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from listenlab.operators import sessions
 from listenlab.plans import approx, charts, countries, ingest, listeners, quality, recommend, songs, trends
 from listenlab.sources import tables
 
@@ -120,3 +121,7 @@ def test_distinct_rows_are_not_gathered_before_they_move(logs):
 def test_play_times_are_not_gathered_before_they_move(logs):
     plan = _plan(quality.listens_quality_report(logs[0]))
     assert re.search(r"Exchange hashpartitioning\(value#\d+, \d+\), REPARTITION_BY_COL.*\n[^\n]*(Project|FileScan)", plan)
+
+
+def test_plays_move_once_to_their_fragments(logs):
+    assert _plan(sessions.session_fragments(ingest.load_listens(logs[0]))).count("Exchange hashpartitioning") == 1
