@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listenlab import schemas
 from listenlab.functions.hashing import row_digest
 from listenlab.functions.text import strip_space
-from listenlab.operators.aggregates import count_rows, not_null, top_n_per_group
+from listenlab.operators.aggregates import count_rows, deal_out, not_null, top_n_per_group
 from listenlab.operators.components import connected_components
 from listenlab.operators.sessions import epoch_seconds
 from listenlab.operators.spelling import CHARACTERS_PER_EDIT, looked_up_under, stored_under
@@ -42,7 +42,7 @@ def _follow_counts(plays: DataFrame, gap_seconds: int) -> DataFrame:
     following = F.lead(F.struct("second", "track_id")).over(Window.partitionBy("user_id", "day").orderBy("second", "track_id"))
     # Repeated deliveries fall into the same day, so they are dropped where the day is put in
     # order, and each play moves once, without its names.
-    placed = timed.withColumn("day", F.explode(days)).repartition("user_id", "day").distinct()
+    placed = deal_out(timed.withColumn("day", F.explode(days)), "user_id", "day").distinct()
     pairs = (placed.withColumn("next", following)
              .where((F.col("day") == day) & (F.col("next.second") - second <= gap_seconds))
              .select("track_id", F.col("next.track_id").alias("next_track_id")))

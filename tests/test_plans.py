@@ -125,3 +125,7 @@ def test_play_times_are_not_gathered_before_they_move(logs):
 
 def test_plays_move_once_to_their_fragments(logs):
     assert _plan(sessions.session_fragments(ingest.load_listens(logs[0]))).count("Exchange hashpartitioning") == 1
+
+
+def test_a_listener_s_days_are_not_joined_into_large_parts(logs):
+    assert "REPARTITION_BY_NUM" in _plan(songs._follow_counts(logs[0], songs.FOLLOW_SECONDS))
