@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,18 @@ def test_grid_marks_one_best_setting(spark):
     best = [r for r in got if r.best][0]
     assert best.mean_rmse == min(r.mean_rmse for r in got)
     assert model.rank == recommend.RANK
+
+
+def test_folds_are_fitted_side_by_side(spark, monkeypatch):
+    train = spark.createDataFrame([(u, t, 1 + u * t % 3) for u in range(12) for t in range(9)], "user_index int, track_index int, plays long")
+    fit, together, order = recommend.fit_als, threading.Barrier(3), []
+
+    def waiting(part, max_iter, *settings):
+        order.append(max_iter)
+        if len(order) <= 3:
+            together.wait(60)  # fails unless three fits have begun
+        return fit(part, max_iter, *settings)
+
+    monkeypatch.setattr(recommend, "fit_als", waiting)
+    table, _ = recommend.tune_grid(train, {"max_iter": (1, 2), "reg_param": (0.1,)}, parallelism=3)
+    assert order[:3] == [2, 2, 2] and order[3:6] == [1, 1, 1] and len(order) == 7 and table.count() == 2
