@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.operators.aggregates import not_null, top_n_per_group
+from listenlab.operators.scores import BLOCK_ROWS, length, products
 from listenlab.plans import recommend
 from listenlab.session import fresh_path
 from listenlab.sources import sinks, tables
@@ -22,17 +23,6 @@ MOST_CELLS = 1 << 16
 CELLS_SEARCHED = 12
 # Of more tracks than that whose factors point the same way, the first by id stand for all.
 SAME_DIRECTION = 1_000
-# Rows of factors that one task compares at once.
-BLOCK_ROWS = 4_096
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All dot products of the rows of two matrices, each added up in the same order, so that
-    equal rows give equal products."""
-    out = np.zeros((len(a), len(b)))
-    for i in range(a.shape[1]):
-        out += a[:, i, None] * b[None, :, i]
-    return out
 
 
 def _best(values: np.ndarray, size: int) -> np.ndarray:
@@ -49,8 +39,7 @@ def nearest_tracks(factors: DataFrame, size: int = TOP_N, cells_searched: int =
     nearest to it. So a few neighbours across a far border are missed, and up to
     ``cells_searched * cell_tracks`` tracks none. Tracks without any factor take no part."""
     spark = factors.sparkSession
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    units = factors.select("track_id", "features", length.alias("length")).where("length > 0")
+    units = factors.select("track_id", "features", length("features").alias("length")).where("length > 0")
     units = sinks.write_and_reload(units.select("track_id", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("unit")),
                                    fresh_path(spark, "track_directions"))
     cells = min(MOST_CELLS, math.ceil(units.count() / cell_tracks))
@@ -79,7 +68,7 @@ def nearest_tracks(factors: DataFrame, size: int = TOP_N, cells_searched: int =
             place = {track: i for i, track in enumerate(ids)}
             for start in range(0, len(looked_up), 256):
                 block = looked_up.iloc[start : start + 256]
-                values = _products(np.stack(block.unit), units)
+                values = products(np.stack(block.unit), units)
                 for row, track in enumerate(block.track_id):
                     if track in place:
                         values[row, place[track]] = -np.inf
@@ -146,7 +135,7 @@ def best_tracks(listeners: DataFrame, factors: DataFrame, size: int = TOP_N) ->
         for names, given, ids, known in zip(users, user_factors, tracks, track_factors):
             known, found = np.stack(known).astype(float), []
             for start in range(0, len(names), 256):
-                values = _products(np.stack(given[start : start + 256]).astype(float), known).astype(np.float32)
+                values = products(np.stack(given[start : start + 256]).astype(float), known).astype(np.float32)
                 found += [{"user_id": name, "track_id": ids[i], "rating": row[i]} for name, row, best in zip(names[start : start + 256], values, _best(values, size)) for i in best]
             out.append(found)
         return pd.Series(out, dtype=object)

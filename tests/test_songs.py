@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from listenlab import schemas
+from listenlab.operators import scores
 from listenlab.plans import listeners, recommend, songs
 from tests.conftest import as_multiset
 
@@ -121,3 +123,25 @@ def test_quality_without_test_pairs(spark, small_tables_dir):
     pairs = data.pairs.withColumn("part", F.lit("train"))
     found = recommend.recommendation_quality(recommend.fit_als(data.train), pairs).collect()
     assert as_multiset(found) == as_multiset([(m, 0, 0, 0, 0, None, None) for m in ("model", "popular")])
+
+
+def test_few_tracks_are_rated_to_find_the_best(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    # Made-up factors: few tracks are long, some are equal, one has no factors.
+    tastes, tracks = draw.normal(size=(40, 10)).astype(np.float32), (draw.normal(size=(3000, 10)) * draw.pareto(1.5, size=(3000, 1))).astype(np.float32)
+    tracks[7], tracks[100:130] = 0, tracks[100]
+    known = {u: set(draw.choice(3000, 5 + 20 * u, replace=False).tolist()) for u in range(39)}
+    monkeypatch.setattr(scores, "LEADING_TRACKS", 200)
+    monkeypatch.setattr(scores, "BLOCK_ROWS", 16)
+    found = defaultdict(dict)
+    for r in scores.best_unknown_tracks(spark.createDataFrame([(u, x.tolist()) for u, x in enumerate(tastes)], "user_index int, features array<float>"),
+                                        spark.createDataFrame([(t, x.tolist()) for t, x in enumerate(tracks)], "track_index int, features array<float>"),
+                                        spark.createDataFrame([(u, t) for u, ts in known.items() for t in ts], "user_index int, track_index int"), 10).collect():
+        assert r.track_index not in found[r.user_index]
+        found[r.user_index][r.track_index] = r.rating
+    every = scores.products(tastes.astype(float), tracks.astype(float))
+    for u in range(40):
+        ranked = sorted(range(3000), key=lambda t: (-every[u, t], t))
+        deep = next(i for i in range(3000) if len(set(ranked[: i + 1]) - known.get(u, set())) == 10)
+        assert sorted(found[u], key=lambda t: (-found[u][t], t))[: deep + 1] == ranked[: deep + 1]
+    assert sum(map(len, found.values())) < 0.2 * every.size
