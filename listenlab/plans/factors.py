@@ -27,7 +27,16 @@ SAME_DIRECTION = 1_000
 
 def _best(values: np.ndarray, size: int) -> np.ndarray:
     """Columns of each row's largest values, the first ones among equals."""
-    return np.argsort(-values, axis=1, kind="stable")[:, :size]
+    if size < values.shape[1]:
+        # Only the values kept are sorted: those above the last place, then the first at it.
+        last = np.partition(values, -size, axis=1)[:, -size, None]
+        kept, level = values > last, values == last
+        free = size - kept.sum(axis=1)
+        tied = level.sum(axis=1) > free
+        level[tied] &= np.cumsum(level[tied], axis=1) <= free[tied, None]
+        columns = np.nonzero(kept | level)[1].reshape(-1, size)
+        return np.take_along_axis(columns, np.argsort(-np.take_along_axis(values, columns, axis=1), axis=1, kind="stable"), axis=1)
+    return np.argsort(-values, axis=1, kind="stable")
 
 
 def nearest_tracks(factors: DataFrame, size: int = TOP_N, cells_searched: int = CELLS_SEARCHED, cell_tracks: int = CELL_TRACKS) -> DataFrame:

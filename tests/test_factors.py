@@ -33,6 +33,17 @@ def test_nearly_all_nearest_tracks_are_found(spark):
     assert len(few) == 20 and factors.nearest_tracks(table.limit(0)).count() == 0
 
 
+def test_only_the_best_values_are_sorted(monkeypatch):
+    values = np.random.default_rng(2).integers(0, 40, size=(50, 300)).astype(float)
+    values[3], values[4, :295] = 1, -np.inf
+    whole, widths = np.argsort(-values, axis=1, kind="stable"), []
+    sort = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **how: widths.append(a.shape[1]) or sort(a, **how))
+    for size in (1, 10, 299, 300, 400):
+        assert (factors._best(values, size) == whole[:, :size]).all()
+    assert widths == [1, 10, 299, 300, 300]
+
+
 def test_factors_of_new_listeners_are_those_of_training(spark, small_tables_dir, tmp_path):
     data = recommend.PreparedData(spark, small_tables_dir, str(tmp_path / "data"))
     model = recommend.fit_als(data.train)
