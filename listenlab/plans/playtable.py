@@ -17,13 +17,13 @@ def clean_plays(typed: DataFrame, members: DataFrame, places: DataFrame) -> Data
     spelling it was delivered; ``deliveries`` counts the rows it stands for.
 
     ``members`` are the songs' ids and names, ``places`` the countries of each listener's
-    profile rows. A listener without a country, or with several, has none here. Equal rows
-    are counted before they meet either table."""
-    counted = typed.groupBy(*ingest.TYPED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    song = ["track_id", "artist_name", "track_name"]
-    plays = songs.labelled_songs(counted, members).groupBy("user_id", "played_at", *song).agg(F.sum("n").alias("deliveries"))
+    profile rows. A listener without a country, or with several, has none here. Names join
+    last, when each play is one row."""
+    plays, known = songs.numbered_songs(typed.select("user_id", "played_at", "track_id", "artist_name", "track_name"), members)
+    counted = plays.groupBy("user_id", "played_at", "song_number").agg(F.count(F.lit(1)).alias("deliveries"))
     homes = places.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.min("iso_a3").alias("iso_a3")).where("n = 1").drop("n")
-    return plays.join(homes, "user_id", "left").select("user_id", "played_at", *song, "iso_a3", "deliveries")
+    return counted.join(homes, "user_id", "left").join(known, "song_number", "left").select(
+        "user_id", "played_at", "track_id", "artist_name", "track_name", "iso_a3", "deliveries")
 
 
 def build_play_table_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

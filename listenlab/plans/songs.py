@@ -149,18 +149,24 @@ def unify_songs(members: DataFrame) -> DataFrame:
     return song_labels(members).drop("song")
 
 
-def labelled_songs(plays: DataFrame, members: DataFrame) -> DataFrame:
-    """``plays`` with ``track_id``, ``artist_name`` and ``track_name`` replaced by those of
-    the song they belong to; NULL for plays with neither an id nor a name."""
+def numbered_songs(plays: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``plays`` with their ids and names replaced by the ``song_number`` of the song they
+    belong to, and the songs: ``song_number`` with ``track_id``, ``artist_name`` and
+    ``track_name``. Plays with neither an id nor a name have no number.
+
+    Names are long, so plays move between tasks with a digest of them and then the number."""
     def spelling(track: Column, artist: Column, title: Column) -> Column:
         named = artist.isNotNull() & title.isNotNull()
-        return F.to_json(F.when(track.isNotNull(), F.array(track)).when(named, F.array(artist, title)))
+        spelt = F.when(track.isNotNull(), F.array(track)).when(named, F.array(artist, title))
+        return F.unhex(F.md5(F.to_json(spelt)))
 
     labels = ["track_id", "artist_name", "track_name"]
-    known = members.select("song", spelling(*(F.col(c) for c in labels)).alias("_spelling"))
-    known = known.join(song_labels(members).select("song", *labels), "song").drop("song")
+    songs = sinks.write_and_reload(song_labels(members).select("song", F.monotonically_increasing_id().alias("song_number"), *labels),
+                                   fresh_path(plays.sparkSession, "song_numbers"))
+    known = members.select("song", spelling(*(F.col(c) for c in labels)).alias("_spelling")).join(songs.select("song", "song_number"), "song").drop("song")
     track = F.when(strip_space("track_id") != "", F.col("track_id"))
-    return plays.withColumn("_spelling", spelling(track, *_clean_name())).drop(*labels).join(known, "_spelling", "left").drop("_spelling")
+    spelt = plays.withColumn("_spelling", spelling(track, *_clean_name())).drop(*labels)
+    return spelt.join(known, "_spelling", "left").drop("_spelling"), songs.drop("song")
 
 
 def similar_titles(plays: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -62,3 +62,10 @@ def test_spellings_and_time_formats_of_one_play(spark):
     places = spark.createDataFrame([("u", "FRA"), ("v", "FRA"), ("v", "DEU")], "user_id string, iso_a3 string")
     built = playtable.clean_plays(ingest.load_listens(plays), songs.song_members(plays), places).drop("played_at")
     assert as_multiset(built.collect()) == as_multiset([("u", "t1", "band", "song", "FRA", 3), ("u", None, None, None, "FRA", 2)])
+
+
+def test_names_are_not_moved_with_every_play(spark, small_tables_dir):
+    plays = tables.read_listens(spark, small_tables_dir)
+    numbered, known = songs.numbered_songs(ingest.load_listens(plays).select("user_id", "track_id", "artist_name", "track_name"), songs.song_members(plays))
+    assert numbered.columns == ["user_id", "song_number"] and numbered.count() == plays.where("user_id is not null").count()
+    assert known.count() == known.select("song_number").distinct().count() == songs.unify_songs_job(spark, small_tables_dir).count()
