@@ -98,7 +98,7 @@ def repeat_listen_share(plays: DataFrame) -> DataFrame:
 def listening_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per listener: a gap of more than ``gap_seconds`` starts a new one."""
     typed = load_listens(plays)
-    return sessionize(typed, "user_id", "played_at", "track_id", gap_seconds)
+    return sessionize(typed, "user_id", "played_at", "track_id", gap_seconds, rows=plays.count())
 
 
 SESSION_BUCKET_MINUTES = 10
@@ -119,7 +119,7 @@ def weekly_session_hours(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
 
     A session lasts from its first to its last play, so one play alone takes no time, but
     its week still has a row. A session that crosses into another week is divided there."""
-    bounds = session_bounds(load_listens(plays), gap_seconds=gap_seconds).select(
+    bounds = session_bounds(load_listens(plays), gap_seconds=gap_seconds, rows=plays.count()).select(
         "user_id", epoch_seconds("session_start").alias("start"), epoch_seconds("session_end").alias("end"))
     # Seconds count from a Thursday. A pause is far shorter than a week, so every week
     # between the first and the last play holds one.

@@ -33,7 +33,7 @@ def listening_sequences(plays: DataFrame, min_percent: int = MIN_PERCENT, min_li
     def written(df: DataFrame, name: str) -> DataFrame:
         return sinks.write_and_reload(df, fresh_path(plays.sparkSession, name))
 
-    heard = written(session_items(load_listens(plays), gap_seconds=gap_seconds), "session_artists")
+    heard = written(session_items(load_listens(plays), gap_seconds=gap_seconds, rows=plays.count()), "session_artists")
     listeners = heard.select("user_id").distinct().count()
     least = max(min_listeners, -(-listeners * min_percent // 100))
 

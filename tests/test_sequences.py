@@ -6,6 +6,7 @@ import datetime
 from collections import defaultdict
 
 from listenlab import schemas
+from listenlab.operators import aggregates
 from listenlab.plans import audience, listeners, sequences
 from listenlab.plans.ingest import PLAY_TIME_SQL
 from tests.conftest import as_multiset
@@ -92,3 +93,11 @@ def test_empty_logs(spark):
     plays = spark.createDataFrame([], schemas.PLAYS)
     for report in (sequences.listening_sequences, listeners.weekly_session_hours, audience.lapse_forecast):
         assert report(plays).count() == 0
+
+
+def test_larger_logs_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_PART", 10)
+    plays = spark.createDataFrame([("u", f"2007-03-01 {i // 60:02}:{i % 60:02}:00", *[None] * 4) for i in range(305)], schemas.PLAYS)
+    hours = listeners.weekly_session_hours(plays)
+    assert ", 31), REPARTITION_BY_NUM" in hours._jdf.queryExecution().executedPlan().toString()
+    assert [r.hours for r in hours.collect()] == [304 / 60]
