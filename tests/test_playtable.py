@@ -66,6 +66,7 @@ def test_spellings_and_time_formats_of_one_play(spark):
 
 def test_names_are_not_moved_with_every_play(spark, small_tables_dir):
     plays = tables.read_listens(spark, small_tables_dir)
-    numbered, known = songs.numbered_songs(ingest.load_listens(plays).select("user_id", "track_id", "artist_name", "track_name"), songs.song_members(plays))
-    assert numbered.columns == ["user_id", "song_number"] and numbered.count() == plays.where("user_id is not null").count()
+    typed = ingest.load_listens(plays)
+    numbered, known = songs.numbered_songs(typed.select("user_id", "track_id", "artist_name", "track_name"), songs.song_members(plays))
+    assert numbered.columns == ["user_id", "song_number"] and numbered.count() == typed.count()
     assert known.count() == known.select("song_number").distinct().count() == songs.unify_songs_job(spark, small_tables_dir).count()
